@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.config import DEFAULT, EtlConfig
+from ordermesh.operators import dims as D
 from ordermesh.operators import facts as FX
+from ordermesh.operators import marts as M
 from ordermesh.operators.geo import PincodeLookup
 from ordermesh.sources import feeds
 
@@ -110,3 +112,109 @@ def logistics_facts(spark: SparkSession, root: str) -> DataFrame:
 def seller_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The seller table built from catalogue listings."""
     return Tables(spark, root).catalogue()
+
+
+# ------------------------------------------------------------------ daily marts
+
+
+def district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retail orders per seller-to-buyer district lane."""
+    return M.district_orders(Tables(spark, root).b2c_facts())
+
+
+def category_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retail orders per category label and lane."""
+    return M.category_orders(Tables(spark, root).b2c_facts())
+
+
+def subcategory_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retail orders per category label, sub-category and lane."""
+    return M.subcategory_orders(Tables(spark, root).b2c_facts())
+
+
+def b2b_district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily business-to-business orders and items per delivery district."""
+    return M.b2b_district_orders(Tables(spark, root).b2b_facts())
+
+
+def voucher_district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gift-voucher orders and items per delivery district."""
+    return M.voucher_district_orders(Tables(spark, root).voucher_facts())
+
+
+def logistics_district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily shipments per pick-up-to-delivery lane."""
+    return M.logistics_district_orders(Tables(spark, root).logistics_facts())
+
+
+def logistics_category_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily shipped retail orders per retail category and lane."""
+    return M.logistics_category_orders(Tables(spark, root).logistics_facts())
+
+
+def _daily_marts(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (
+        M.district_orders(t.b2c_facts()),
+        M.b2b_district_orders(t.b2b_facts()),
+        M.voucher_district_orders(t.voucher_facts()),
+        M.logistics_district_orders(t.logistics_facts()),
+    )
+
+
+def monthly_district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly orders per lane for the four feeds, tagged by domain."""
+    return M.monthly_district_orders(*_daily_marts(Tables(spark, root)))
+
+
+def subcategory_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per category, sub-category and delivery district, with category-level ALL rows."""
+    facts = Tables(spark, root).b2c_facts()
+    return M.subcategory_penetration(M.category_orders(facts), M.subcategory_orders(facts))
+
+
+def summary_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly transactions per domain as landing-page records."""
+    return M.summary_feed(M.monthly_district_orders(*_daily_marts(Tables(spark, root))))
+
+
+# ------------------------------------------------------------------ dimensions
+
+
+def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct retail order days."""
+    return D.dim_dates(Tables(spark, root).b2c_facts())
+
+
+def b2b_dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct business-to-business order days."""
+    return D.dim_dates(Tables(spark, root).b2b_facts())
+
+
+def dim_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (category label, sub-category) pairs of the retail facts."""
+    return D.dim_categories(Tables(spark, root).b2c_facts())
+
+
+def dim_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (state, district) pairs of the pincode sheet."""
+    return D.dim_districts(Tables(spark, root).sheet)
+
+
+def transacting_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct retail providers per day, category pair and seller geography."""
+    return D.transacting_sellers(Tables(spark, root).b2c_facts())
+
+
+def monthly_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly roster of catalogue providers."""
+    return D.monthly_providers(Tables(spark, root).catalogue())
+
+
+def logistics_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Daily roster of logistics providers per carrier."""
+    return D.logistics_providers(Tables(spark, root).logistics_facts())
+
+
+def logistics_monthly_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly roster of logistics providers."""
+    return D.logistics_monthly_providers(D.logistics_providers(Tables(spark, root).logistics_facts()))
