@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ordermesh.config import DEFAULT, EtlConfig
 from ordermesh.operators import dims as D
 from ordermesh.operators import facts as FX
+from ordermesh.operators import insights as I
 from ordermesh.operators import marts as M
 from ordermesh.operators.geo import PincodeLookup
 from ordermesh.sources import feeds
@@ -218,3 +219,71 @@ def logistics_providers(spark: SparkSession, root: str) -> DataFrame:
 def logistics_monthly_providers(spark: SparkSession, root: str) -> DataFrame:
     """Monthly roster of logistics providers."""
     return D.logistics_monthly_providers(D.logistics_providers(Tables(spark, root).logistics_facts()))
+
+
+# ------------------------------------------------------------------ insights
+
+
+def _b2c_order_days(t: Tables) -> DataFrame:
+    """Order days of the kept retail lines: exactly the days of the retail facts, without the collapse."""
+    return FX.kept_order_lines(t.kept_feed("b2c"), t.cfg).select("order_date")
+
+
+def _periods(t: Tables) -> I.Periods | None:
+    return I.Periods.of(_b2c_order_days(t))
+
+
+def period_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """MTD and WTD periods and their predecessors, anchored on the latest retail order day."""
+    return I.period_bounds(_b2c_order_days(Tables(spark, root)))
+
+
+def _empty_like(df: DataFrame) -> DataFrame:
+    return df.limit(0)
+
+
+def _growth(spark: SparkSession, root: str, build) -> DataFrame:
+    t = Tables(spark, root)
+    periods = _periods(t)
+    district = M.district_orders(t.b2c_facts())
+    if periods is None:
+        fallback = I.Periods(dt.date(1970, 1, 1), *[(dt.date(1970, 1, 1),) * 2] * 4)
+        return _empty_like(build(district, fallback))
+    return build(district, periods)
+
+
+def district_growth(spark: SparkSession, root: str) -> DataFrame:
+    """MTD and WTD growth per delivery district, in the dashboard's row shape."""
+    return _growth(spark, root, I.district_growth)
+
+
+def district_growth_merged(spark: SparkSession, root: str) -> DataFrame:
+    """MTD and WTD growth with one row per delivery state and district."""
+    return _growth(spark, root, I.district_growth_merged)
+
+
+def subcategory_growth(spark: SparkSession, root: str) -> DataFrame:
+    """MTD order growth per sub-category."""
+    t = Tables(spark, root)
+    periods = _periods(t)
+    sub = M.subcategory_orders(t.b2c_facts())
+    if periods is None:
+        fallback = I.Periods(dt.date(1970, 1, 1), *[(dt.date(1970, 1, 1),) * 2] * 4)
+        return _empty_like(I.subcategory_growth(sub, fallback))
+    return I.subcategory_growth(sub, periods)
+
+
+def _latest_b2c_day(t: Tables) -> dt.date | None:
+    return _b2c_order_days(t).agg(F.max("order_date")).first()[0]
+
+
+def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of providers holding at most 80% of the latest month's retail orders."""
+    t = Tables(spark, root)
+    return I.seller_concentration(t.b2c_facts(), _latest_b2c_day(t), t.cfg)
+
+
+def approx_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Seller concentration from approximate per-provider distinct order counts."""
+    t = Tables(spark, root)
+    return I.seller_concentration(t.b2c_facts(), _latest_b2c_day(t), t.cfg, approximate=True)
