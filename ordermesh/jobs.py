@@ -19,11 +19,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermesh import schemas
 from ordermesh.config import DEFAULT, EtlConfig
+from ordermesh.operators import approx as AP
 from ordermesh.operators import dims as D
 from ordermesh.operators import facts as FX
+from ordermesh.operators import forecast as FC
 from ordermesh.operators import insights as I
 from ordermesh.operators import marts as M
+from ordermesh.operators import quality as Q
+from ordermesh.operators import trends as TR
 from ordermesh.operators.geo import PincodeLookup
 from ordermesh.sources import feeds
 
@@ -287,3 +292,193 @@ def approx_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Seller concentration from approximate per-provider distinct order counts."""
     t = Tables(spark, root)
     return I.seller_concentration(t.b2c_facts(), _latest_b2c_day(t), t.cfg, approximate=True)
+
+
+# ------------------------------------------------------------------ quality and coverage
+
+ORDER_FEEDS = ("b2c", "b2b", "voucher", "logistics")
+
+
+def _latest_parsed_b2c_day(t: Tables) -> dt.date | None:
+    day = feeds.feed_order_day("b2c")
+    return t.raw("b2c_order_lines").select(day.alias("d")).agg(F.max("d")).first()[0]
+
+
+def data_quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value and masking counters per order day and seller app, stamped with today."""
+    return Q.data_quality_history(Tables(spark, root).raw("b2c_order_lines"))
+
+
+def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | None = None) -> DataFrame:
+    """The counters of one order day; by default the latest day the retail feed holds."""
+    t = Tables(spark, root)
+    day = report_day or _latest_parsed_b2c_day(t) or dt.date.today() - dt.timedelta(days=1)
+    return Q.data_quality_report(t.raw("b2c_order_lines"), day)
+
+
+def feed_freshness(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Rows per feed in the month that held the day four weeks before ``as_of``.
+
+    Without ``as_of`` the run date is taken as the morning after the latest
+    retail order day, as for a nightly run over this data.
+    """
+    t = Tables(spark, root)
+    return _freshness(t, as_of or data_anchored_as_of(t))
+
+
+def _freshness(t: Tables, as_of: dt.date) -> DataFrame:
+    lo, hi = Q.month_range(as_of)
+    month_rows = {}
+    for feed in ORDER_FEEDS:
+        if feed == "logistics":
+            # A range on the stored timestamp, so Parquet statistics can skip row groups.
+            nxt = hi + dt.timedelta(days=1)
+            month_rows[feed] = t.raw("shipment_updates").where(
+                (F.col("order_created_at") >= F.lit(dt.datetime.combine(lo, dt.time())))
+                & (F.col("order_created_at") < F.lit(dt.datetime.combine(nxt, dt.time())))
+            )
+        else:
+            month_rows[feed] = t.feed(feed, lo, hi)
+    return Q.feed_freshness(month_rows, lo)
+
+
+def data_anchored_as_of(t: Tables) -> dt.date:
+    """The morning after the latest retail order day: the run date of a nightly job on this data."""
+    latest = _latest_parsed_b2c_day(t) or dt.date.today()
+    return latest + dt.timedelta(days=1)
+
+
+def available_days(spark: SparkSession, root: str) -> DataFrame:
+    """Order days on or after the start date holding rows, per raw feed."""
+    t = Tables(spark, root)
+    return Q.available_days({f: t.feed(f, t.cfg.start_date).select("order_date") for f in ORDER_FEEDS})
+
+
+def staged_day_counts(t: Tables) -> DataFrame:
+    """Rows per (feed, day) that staging lands: raw rows with an order day on or after the start date."""
+    return Q.feed_day_counts({f: t.feed(f, t.cfg.start_date) for f in ORDER_FEEDS})
+
+
+def fact_day_counts(t: Tables) -> DataFrame:
+    return Q.feed_day_counts({f: t.facts(f) for f in ORDER_FEEDS})
+
+
+def load_manifest(spark: SparkSession, root: str, version: str = "unversioned") -> DataFrame:
+    """Rows per feed, day and layer (raw, fact), stamped with the run version and time."""
+    t = Tables(spark, root)
+    return Q.load_manifest(staged_day_counts(t), fact_day_counts(t), version)
+
+
+def enrichment_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Fact days whose pincode lookup meets a pincode listed more than once in the sheet."""
+    t = Tables(spark, root)
+    return Q.enrichment_guard(t.sheet, {f: t.facts(f) for f in ORDER_FEEDS}, t.cfg)
+
+
+def unmatched_pincodes(spark: SparkSession, root: str) -> DataFrame:
+    """Fact pincodes missing from the pincode sheet."""
+    t = Tables(spark, root)
+    return Q.unmatched_pincodes(t.sheet, {f: t.facts(f) for f in ORDER_FEEDS}, t.cfg)
+
+
+def pincode_quality_by_app(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delivery-pincode quality per seller app."""
+    t = Tables(spark, root)
+    return Q.pincode_quality_by_app(FX.kept_order_lines(t.kept_feed("b2c"), t.cfg), t.sheet, t.cfg)
+
+
+def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row the fact jobs drop, with the first rule it fails."""
+    t = Tables(spark, root)
+    parts = []
+    for feed in ("b2c", "b2b", "voucher"):
+        raw = t.raw(schemas.FEED_TABLES[feed])
+        parts.append(
+            Q.order_line_rejections(raw, feeds.feed_order_day(feed), t.cfg).select(F.lit(feed).alias("feed"), "*")
+        )
+    ships = t.raw("shipment_updates").withColumn("order_date", feeds.feed_order_day("logistics"))
+    parts.append(Q.shipment_rejections(ships, t.cfg).select(F.lit("logistics").alias("feed"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def order_line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats per raw feed and order day."""
+    t = Tables(spark, root)
+    parts = []
+    for feed, table in (*schemas.FEED_TABLES.items(), ("catalogue", "catalogue_listings")):
+        raw = t.raw(table).withColumn("order_date", feeds.feed_order_day(feed))
+        parts.append(Q.row_repeats(raw).select(F.lit(feed).alias("feed"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("feed", "order_date", "rows", "distinct_rows", "repeats")
+
+
+def shipment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Retail orders against logistics shipments, per day."""
+    t = Tables(spark, root)
+    return Q.shipment_order_reconciliation(t.b2c_facts(), t.logistics_facts())
+
+
+def cross_feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of the four feeds per day."""
+    return Q.cross_feed_daily_totals(*_daily_marts(Tables(spark, root)))
+
+
+# ------------------------------------------------------------------ dashboard views
+
+
+def state_daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retail orders between seller and delivery states."""
+    return TR.state_daily_orders(M.district_orders(Tables(spark, root).b2c_facts()))
+
+
+def weekly_district_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retail orders per lane."""
+    return TR.weekly_district_orders(M.district_orders(Tables(spark, root).b2c_facts()))
+
+
+def lane_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly state-to-state matrix of retail orders with month shares."""
+    return TR.lane_flow_monthly(M.district_orders(Tables(spark, root).b2c_facts()))
+
+
+def category_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly category mix of retail orders per delivery state."""
+    return TR.category_share_by_state(M.category_orders(Tables(spark, root).b2c_facts()))
+
+
+def cancellation_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cancelled share of retail fact rows per category label."""
+    return TR.cancellation_rate_by_category(Tables(spark, root).b2c_facts())
+
+
+def new_providers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly active, new and returning retail providers."""
+    return TR.new_providers_monthly(Tables(spark, root).b2c_facts())
+
+
+# ------------------------------------------------------------------ approximate views and forecast
+
+
+def approx_district_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct orders per day and delivery district."""
+    return AP.approx_district_distinct_orders(Tables(spark, root).b2c_facts())
+
+
+def approx_items_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate item quantiles per month and category label."""
+    return AP.approx_items_quantiles(Tables(spark, root).b2c_facts())
+
+
+def approx_top_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate monthly top 20 retail providers by distinct orders."""
+    return AP.approx_top_providers(Tables(spark, root).b2c_facts())
+
+
+def order_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retail orders per delivery state for the last four weeks, forecast from the weeks before."""
+    return FC.order_volume_forecast(M.district_orders(Tables(spark, root).b2c_facts()))
