@@ -99,24 +99,22 @@ def _order_aggregates(cfg: EtlConfig, code: str, tag: str) -> list:
     ]
 
 
-def b2c_order_facts(lines: DataFrame, lookup: PincodeLookup, cfg: EtlConfig = DEFAULT) -> DataFrame:
-    """One row per (order day, order, sub-category) of retail lines, with both geographies.
-
-    Every per-line value is cleaned first and then reduced with an independent
-    code-point maximum, so one row can mix values of different lines. The
-    category label lists the distinct categories (NULL read as ``Missing``)
-    sorted and comma-joined; more than one distinct non-NULL category makes the
-    label ``Multi Category`` and sets the flag. A NULL order id or
-    sub-category gives ``Missing`` and flag 0.
-    """
-    kept = kept_order_lines(lines, cfg)
-    grouped = kept.groupBy("order_date", "network_order_id", "sub_category").agg(
+def b2c_order_aggregates(cfg: EtlConfig = DEFAULT) -> list:
+    """The per-(day, order, sub-category) aggregates of retail lines, all mergeable map-side."""
+    return [
         F.max("seller_np").alias("seller_np"),
         *_order_aggregates(cfg, cfg.b2c_domain_code, cfg.b2c_domain_tag),
         F.max(C.null_masked_pincode("seller_pincode")).alias("_seller_pin"),
         F.collect_set("category").alias("_cats"),
         F.max(F.col("category").isNull()).alias("_has_null_cat"),
-    )
+    ]
+
+
+B2C_KEY = ("order_date", "network_order_id", "sub_category")
+
+
+def finish_b2c_facts(grouped: DataFrame, lookup: PincodeLookup) -> DataFrame:
+    """Category label and flag, stripped pincodes and geography of grouped retail lines."""
     cats = F.when(F.col("_has_null_cat"), F.array_union("_cats", F.array(F.lit("Missing")))).otherwise(F.col("_cats"))
     joined_label = F.array_join(F.array_sort(cats), ",")
     multi = F.size("_cats") > 1
@@ -135,6 +133,20 @@ def b2c_order_facts(lines: DataFrame, lookup: PincodeLookup, cfg: EtlConfig = DE
     return facts.select(*B2C_COLUMNS)
 
 
+def b2c_order_facts(lines: DataFrame, lookup: PincodeLookup, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """One row per (order day, order, sub-category) of retail lines, with both geographies.
+
+    Every per-line value is cleaned first and then reduced with an independent
+    code-point maximum, so one row can mix values of different lines. The
+    category label lists the distinct categories (NULL read as ``Missing``)
+    sorted and comma-joined; more than one distinct non-NULL category makes the
+    label ``Multi Category`` and sets the flag. A NULL order id or
+    sub-category gives ``Missing`` and flag 0.
+    """
+    grouped = kept_order_lines(lines, cfg).groupBy(*B2C_KEY).agg(*b2c_order_aggregates(cfg))
+    return finish_b2c_facts(grouped, lookup)
+
+
 def b2b_order_facts(lines: DataFrame, lookup: PincodeLookup, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """One row per (order day, order) of business-to-business lines, with delivery geography."""
     kept = kept_order_lines(lines, cfg)
