@@ -28,38 +28,65 @@ def _cancelled() -> Column:
     return F.col("order_status") == "Cancelled"
 
 
-QUALITY_COUNTERS: tuple[tuple[str, Column], ...] = (
-    ("null_fulfilment_id", F.col("fulfillment_id").isNull()),
-    ("null_net_tran_id", F.col("network_transaction_id").isNull()),
-    ("null_qty", F.col("qty").isNull()),
-    ("null_itm_fulfilment_id", F.col("item_fulfillment_id").isNull()),
-    ("null_del_pc", _null_or_contains("delivery_pincode", "XXX")),
-    ("null_created_date_time", F.col("created_at").isNull()),
-    ("null_domain", F.col("domain").isNull()),
-    ("null_del_cty", _null_or_contains("delivery_city", "XXX")),
-    (
-        "null_cans_code",
-        _cancelled()
-        & (
-            F.col("cancellation_code").isNull()
-            | F.col("cancellation_code").contains("Item Out of Stock")
-            | F.col("cancellation_code").contains("std:011")
-        ),
-    ),
-    ("null_cans_dt_time", _cancelled() & F.col("cancelled_at").isNull()),
-    ("null_ord_stats", F.col("order_status").isNull()),
-    ("null_fulfil_status", F.col("fulfillment_status").isNull()),
-    ("null_itm_cat", F.col("sub_category").isNull()),
-    ("null_cat_cons", F.col("category").isNull()),
-    ("null_sell_pincode", _null_or_contains("seller_pincode", "XXXX")),
-    ("null_prov_id", F.col("provider_id").isNull()),
-    ("null_itm_id", F.col("item_id").isNull()),
-    ("null_sell_np", F.col("seller_np").isNull()),
-    ("null_net_ord_id", F.col("network_order_id").isNull()),
-    ("null_sell_cty", F.col("seller_city").isNull()),
+QUALITY_COUNTER_NAMES = (
+    "null_fulfilment_id",
+    "null_net_tran_id",
+    "null_qty",
+    "null_itm_fulfilment_id",
+    "null_del_pc",
+    "null_created_date_time",
+    "null_domain",
+    "null_del_cty",
+    "null_cans_code",
+    "null_cans_dt_time",
+    "null_ord_stats",
+    "null_fulfil_status",
+    "null_itm_cat",
+    "null_cat_cons",
+    "null_sell_pincode",
+    "null_prov_id",
+    "null_itm_id",
+    "null_sell_np",
+    "null_net_ord_id",
+    "null_sell_cty",
 )
 
-QUALITY_COLUMNS = ("ord_date", "seller_np", *[n for n, _ in QUALITY_COUNTERS], "total_orders", "total_canceled_orders")
+
+def quality_rules() -> list[tuple[str, Column]]:
+    """(counter, condition) pairs: a line counts when its condition holds."""
+    return [
+        ("null_fulfilment_id", F.col("fulfillment_id").isNull()),
+        ("null_net_tran_id", F.col("network_transaction_id").isNull()),
+        ("null_qty", F.col("qty").isNull()),
+        ("null_itm_fulfilment_id", F.col("item_fulfillment_id").isNull()),
+        ("null_del_pc", _null_or_contains("delivery_pincode", "XXX")),
+        ("null_created_date_time", F.col("created_at").isNull()),
+        ("null_domain", F.col("domain").isNull()),
+        ("null_del_cty", _null_or_contains("delivery_city", "XXX")),
+        (
+            "null_cans_code",
+            _cancelled()
+            & (
+                F.col("cancellation_code").isNull()
+                | F.col("cancellation_code").contains("Item Out of Stock")
+                | F.col("cancellation_code").contains("std:011")
+            ),
+        ),
+        ("null_cans_dt_time", _cancelled() & F.col("cancelled_at").isNull()),
+        ("null_ord_stats", F.col("order_status").isNull()),
+        ("null_fulfil_status", F.col("fulfillment_status").isNull()),
+        ("null_itm_cat", F.col("sub_category").isNull()),
+        ("null_cat_cons", F.col("category").isNull()),
+        ("null_sell_pincode", _null_or_contains("seller_pincode", "XXXX")),
+        ("null_prov_id", F.col("provider_id").isNull()),
+        ("null_itm_id", F.col("item_id").isNull()),
+        ("null_sell_np", F.col("seller_np").isNull()),
+        ("null_net_ord_id", F.col("network_order_id").isNull()),
+        ("null_sell_cty", F.col("seller_city").isNull()),
+    ]
+
+
+QUALITY_COLUMNS = ("ord_date", "seller_np", *QUALITY_COUNTER_NAMES, "total_orders", "total_canceled_orders")
 
 
 def quality_counters(b2c_lines: DataFrame) -> DataFrame:
@@ -69,7 +96,7 @@ def quality_counters(b2c_lines: DataFrame) -> DataFrame:
     repeated lines count each time.
     """
     dated = b2c_lines.withColumn("ord_date", C.order_day_from_text("created_at")).where(F.col("ord_date").isNotNull())
-    aggs = [F.count_if(cond).alias(name) for name, cond in QUALITY_COUNTERS]
+    aggs = [F.count_if(cond).alias(name) for name, cond in quality_rules()]
     aggs += [F.count(F.lit(1)).alias("total_orders"), F.count_if(_cancelled()).alias("total_canceled_orders")]
     return dated.groupBy("ord_date", "seller_np").agg(*aggs).select(*QUALITY_COLUMNS)
 
