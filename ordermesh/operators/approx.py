@@ -1,10 +1,16 @@
 """Approximate aggregates for interactive exploration at full scale.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``),
-which merges map-side and never shuffles the ids themselves; quantiles use
-the Greenwald-Khanna summary behind ``percentile_approx``. The relative
-standard deviations and accuracies below are chosen so that the error bounds
-each view promises hold with a wide margin.
+Distinct counts per day and district use Spark's HyperLogLog++ sketch
+(``approx_count_distinct``), which merges map-side and never shuffles the ids
+themselves; quantiles use the Greenwald-Khanna summary behind
+``percentile_approx``. The relative standard deviation is chosen so the
+promised bound (5%) sits four standard deviations out.
+
+The provider leaderboard promises 2% on each listed provider. A sketch that
+tight holds 2^15 registers per provider and month in every task, more than
+the order ids it would summarise, so the leaderboard counts exactly instead:
+distinct (month, provider, order) triples, then a count, one extra shuffle
+keyed by the order id and therefore free of provider skew.
 """
 
 from __future__ import annotations
@@ -12,10 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the district view (it promises 5%).
-DISTRICT_RSD = 0.01
-# Relative standard deviation of the leaderboard (it promises 2%).
-LEADERBOARD_RSD = 0.004
+# Relative standard deviation of the district view (it promises 5%): 2^13 registers per group.
+DISTRICT_RSD = 0.0125
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY (the view promises n / 100).
 QUANTILE_ACCURACY = 10_000
 
@@ -50,18 +54,20 @@ def approx_items_quantiles(b2c_facts: DataFrame, accuracy: int = QUANTILE_ACCURA
     )
 
 
-def approx_top_providers(b2c_facts: DataFrame, k: int = 20, rsd: float = LEADERBOARD_RSD) -> DataFrame:
-    """Monthly top ``k`` retail providers by estimated distinct orders.
+def approx_top_providers(b2c_facts: DataFrame, k: int = 20) -> DataFrame:
+    """Monthly top ``k`` retail providers by distinct orders (counted exactly, see above).
 
     The ranking window is partitioned by month and runs over one row per
     provider and month, so its size follows the number of providers, not
     orders.
     """
-    per_provider = (
-        b2c_facts.where(F.col("provider_key").isNotNull())
-        .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupBy("month_start", "provider_key")
-        .agg(F.approx_count_distinct("network_order_id", rsd).cast("double").alias("approx_orders"))
+    triples = (
+        b2c_facts.where(F.col("provider_key").isNotNull() & F.col("network_order_id").isNotNull())
+        .select(F.trunc("order_date", "month").alias("month_start"), "provider_key", "network_order_id")
+        .distinct()
+    )
+    per_provider = triples.groupBy("month_start", "provider_key").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_orders")
     )
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("approx_orders"), F.asc("provider_key")))
     return (

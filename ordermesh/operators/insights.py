@@ -239,7 +239,7 @@ CONCENTRATION_SCHEMA = T.StructType(
 
 
 def seller_concentration(
-    b2c_facts: DataFrame, anchor: dt.date | None, cfg: EtlConfig = DEFAULT, approximate: bool = False, rsd: float = 0.01
+    b2c_facts: DataFrame, anchor: dt.date | None, cfg: EtlConfig = DEFAULT, approximate: bool = False, rsd: float = 0.02
 ) -> DataFrame:
     """Share of providers that together hold at most 80% of the latest month's distinct orders.
 
