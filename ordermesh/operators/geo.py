@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.config import DEFAULT, EtlConfig
+from ordermesh.sources.sinks import work_root
 
 ROLE_COLUMNS = {
     "delivery": ("delivery_district", "delivery_state", "delivery_state_code"),
@@ -33,6 +34,23 @@ def sized_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
     return F.broadcast(df) if n <= row_limit else df
 
 
+# Join keys of NULL are replaced by one of this many never-matching values.
+NULL_KEY_SPREAD = 1024
+
+
+def spread_null_key(key: Column, df: DataFrame) -> Column:
+    """``key``, or for a NULL key a value that matches nothing, spread by a hash of the row.
+
+    In a shuffle join every NULL key hashes to the same reducer; if a third of
+    the rows lack the key, that one task gets a third of the data. The
+    replacement starts with a NUL character (never part of a real key) and
+    carries a deterministic hash of the row, so a re-run stage routes every
+    row exactly as before.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+    return F.coalesce(key, F.concat(F.lit("\u0000"), spread.cast("string")))
+
+
 def unique_pincode_rows(sheet: DataFrame) -> DataFrame:
     """One row per pincode that has exactly one distinct sheet entry (verbatim repeats collapse)."""
     distinct_rows = sheet.select("pincode", "district_name", "state_name", "state_code").distinct()
@@ -54,10 +72,19 @@ class PincodeLookup:
     """The unambiguous pincode lookup, size-checked for broadcast once per job."""
 
     table: DataFrame
+    broadcast: bool = True
 
     @classmethod
     def build(cls, sheet: DataFrame, cfg: EtlConfig = DEFAULT) -> "PincodeLookup":
-        return cls(sized_broadcast(unique_pincode_rows(sheet), cfg.broadcast_row_limit))
+        """De-duplicate the sheet once, checkpoint it to the shared folder, and size-check it.
+
+        The checkpoint (reliable, not local) means the two role joins of a
+        fact and every later job of the run scan the small result instead of
+        re-running the de-duplication, and a lost executor cannot lose it.
+        """
+        work_root(sheet.sparkSession)
+        unique = unique_pincode_rows(sheet).checkpoint(eager=True)
+        return cls(sized_broadcast(unique, cfg.broadcast_row_limit), unique.count() <= cfg.broadcast_row_limit)
 
     def attach(self, df: DataFrame, pincode: Column | str, role: str) -> DataFrame:
         """Left-join the role's district, state and state code on ``pincode`` (exact match)."""
@@ -70,6 +97,8 @@ class PincodeLookup:
             F.col("state_code").alias(code),
         )
         pin = F.col(pincode) if isinstance(pincode, str) else pincode
+        if not self.broadcast:
+            pin = spread_null_key(pin, df)
         joined = df.withColumn(key, pin).join(side, on=key, how="left")
         return joined.drop(key)
 

@@ -72,10 +72,20 @@ LANE_OUTPUT = (
 )
 
 
+def _distinct_pincodes(c: str) -> Column:
+    """Distinct non-NULL pincodes of a group, as a set merged map-side.
+
+    The set is bounded by the pincodes of one lane on one day (at most the
+    pincode sheet), so it stays small even for a group holding most rows, and
+    it saves the extra shuffle an exact distinct count plans.
+    """
+    return F.size(F.collect_set(c))
+
+
 def district_orders(b2c_facts: DataFrame) -> DataFrame:
     """Daily retail orders per district lane, with pincodes, items and locality counts."""
     per_order = b2c_facts.groupBy("order_date", *GEO_SIX, "network_order_id").agg(
-        F.count_distinct("delivery_pincode").alias("pincodes"),
+        _distinct_pincodes("delivery_pincode").alias("pincodes"),
         F.sum("total_items").alias("items"),
     )
     per_lane = per_order.groupBy("order_date", *LANE).agg(
@@ -180,7 +190,7 @@ def logistics_district_orders(logistics_facts: DataFrame) -> DataFrame:
     per_shipment = (
         logistics_facts.withColumn("shipment", shipment_key())
         .groupBy("order_date", *GEO_SIX, "shipment")
-        .agg(F.count_distinct("delivery_pincode").alias("pincodes"))
+        .agg(_distinct_pincodes("delivery_pincode").alias("pincodes"))
     )
     per_lane = per_shipment.groupBy("order_date", *LANE).agg(
         *_state_names(),

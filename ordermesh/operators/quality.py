@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.config import DEFAULT, EtlConfig
 from ordermesh.functions import clean as C
-from ordermesh.operators.geo import duplicated_pincodes, sized_broadcast
+from ordermesh.operators.geo import duplicated_pincodes, sized_broadcast, spread_null_key
 from ordermesh.operators.rows import repeat_rows
 
 # ------------------------------------------------------------------ missing-value counters
@@ -242,7 +242,8 @@ def pincode_quality_by_app(kept_b2c_lines: DataFrame, sheet: DataFrame, cfg: Etl
         (up.contains("XXX") | up.contains("*")).alias("_masked"),
         C.strip_ws(pin).alias("_stripped"),
     )
-    joined = lines.join(known, lines["_stripped"] == known["_known"], "left")
+    lines = lines.withColumn("_key", spread_null_key(F.col("_stripped"), lines))
+    joined = lines.join(known, lines["_key"] == known["_known"], "left")
     masked = F.coalesce(F.col("_masked"), F.lit(False))
     missing = ~masked & (F.col("_stripped").isNull() | (F.col("_stripped") == ""))
     unknown = ~masked & ~missing & F.col("_is_known").isNull()
@@ -338,11 +339,14 @@ def shipment_order_reconciliation(b2c_facts: DataFrame, logistics_facts: DataFra
         F.count(F.lit(1)).alias("retail_orders"),
         F.count_if(F.col("_shipped").isNotNull()).alias("shipped_orders"),
     )
-    ships = logistics_facts.select("order_date", F.col("network_retail_order_id").alias("_id"))
+    ships = logistics_facts.select(
+        "order_date", F.col("network_retail_order_id").alias("_rid"), F.col("network_retail_order_id").isNull().alias("_no_id")
+    )
+    ships = ships.withColumn("_id", spread_null_key(F.col("_rid"), ships))
     ship_side = ships.join(retail_ids, "_id", "left").groupBy("order_date").agg(
         F.count(F.lit(1)).alias("shipments"),
-        F.count_if(F.col("_id").isNull()).alias("shipments_no_retail_id"),
-        F.count_if(F.col("_id").isNotNull() & F.col("_known").isNull()).alias("shipments_unknown_retail"),
+        F.count_if(F.col("_no_id")).alias("shipments_no_retail_id"),
+        F.count_if(~F.col("_no_id") & F.col("_known").isNull()).alias("shipments_unknown_retail"),
     )
     zero = F.lit(0).cast("long")
     both = retail_side.select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermesh import jobs
 from ordermesh.config import FACT_TABLES
-from ordermesh.plans.refresh import build_fact, write_fact
+from ordermesh.plans.refresh import build_fact, publish_facts, write_fact
 from ordermesh.sources import sinks
 
 
@@ -30,10 +30,19 @@ def _create_table(spark: SparkSession, name: str, like: DataFrame, location: str
     )
 
 
+def _table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def load_serving_table(spark: SparkSession, database: str, table: str, facts: DataFrame, location: str) -> DataFrame:
-    """Replace the days of ``facts`` in ``database.table``; return (table_name, order_date, rows) loaded."""
+    """Replace the days of ``facts`` in ``database.table``; return (table_name, order_date, rows) loaded.
+
+    ``location`` is used when the table is created; an existing table keeps its own.
+    """
     name = f"{database}.{table}"
     _create_table(spark, name, facts, location)
+    location = _table_location(spark, name)
     target_columns = [c for c in spark.table(name).columns]
     write_fact(facts.select(*target_columns), location, table, whole=False)
     spark.catalog.recoverPartitions(name)
@@ -46,13 +55,15 @@ def load_serving_table(spark: SparkSession, database: str, table: str, facts: Da
 
 
 def serving_load(spark: SparkSession, root: str, database: str = "serving") -> DataFrame:
-    """Load the four facts into ``database`` (created under the run folder if absent)."""
+    """Write the four facts, then load them from storage into ``database`` (created under the run folder if absent)."""
     t = jobs.Tables(spark, root)
     folder = sinks.run_folder(spark, "serving_load")
+    paths = publish_facts(t, os.path.join(folder, "facts"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(folder, database)}'")
     out = None
     for table in FACT_TABLES:
+        written = sinks.read_table(spark, paths[table], like=build_fact(t, table))
         location = os.path.join(folder, database, table)
-        part = load_serving_table(spark, database, table, build_fact(t, table), location)
+        part = load_serving_table(spark, database, table, written, location)
         out = part if out is None else out.unionByName(part)
     return out

@@ -33,3 +33,13 @@ def test_growth_prunes_days_before_the_periods(spark, sf001):
     assert "BatchEvalPython" not in plan
     # The period filter is applied to the lines before the fact collapse.
     assert plan.count(">= 2024-") + plan.count(">= 19") >= 1
+
+
+def test_oversized_sheet_falls_back_to_shuffle_join_with_same_rows(spark, sf0001):
+    from ordermesh.config import DEFAULT
+
+    small_limit = DEFAULT.with_(broadcast_row_limit=0)
+    shuffled = jobs.Tables(spark, sf0001, small_limit).b2c_facts()
+    assert "BroadcastHashJoin" not in _plan(shuffled)
+    broadcast = jobs.Tables(spark, sf0001).b2c_facts()
+    assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
