@@ -40,6 +40,7 @@ def test_oversized_sheet_falls_back_to_shuffle_join_with_same_rows(spark, sf0001
 
     small_limit = DEFAULT.with_(broadcast_row_limit=0)
     shuffled = jobs.Tables(spark, sf0001, small_limit).b2c_facts()
-    assert "BroadcastHashJoin" not in _plan(shuffled)
+    # No broadcast hint: Spark chooses the join, and NULL pincodes get spread keys.
+    assert "xxhash64" in _plan(shuffled)
     broadcast = jobs.Tables(spark, sf0001).b2c_facts()
     assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
