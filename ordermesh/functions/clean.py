@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 # Whitespace removed around pincodes and quantities: space, tab, newline,
 # carriage return, vertical tab and form feed.
 _WS = "[ \\t\\n\\r\\u000B\\f]"
-_PLAIN_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-_ISO_SECONDS = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+# A plain decimal, optionally surrounded by the whitespace above (Spark's cast trims it).
+_PLAIN_DECIMAL = "^[ \\t\\n\\r\\u000B\\f]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[ \\t\\n\\r\\u000B\\f]*$"
+# yyyy-MM-ddTHH:mm:ss with hours, minutes and seconds in range; the date is checked by the cast.
+_ISO_SECONDS = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,36 +32,30 @@ def strip_ws(c: Column | str) -> Column:
 def parse_iso_seconds(c: Column | str) -> Column:
     """Parse the first 19 characters as ``yyyy-MM-ddTHH:mm:ss`` into a zone-less timestamp.
 
-    Anything else (a space for the ``T``, junk, an impossible date) gives NULL.
-    Suffixes such as ``.123Z`` or ``+05:30`` are ignored. The parse is built from
-    the parts so it does not depend on the session time zone.
+    Anything else (a space for the ``T``, junk, an impossible date or time)
+    gives NULL. Suffixes such as ``.123Z`` or ``+05:30`` are ignored. One
+    regular expression fixes the shape and the time ranges; the cast to a
+    zone-less timestamp rejects impossible dates and never consults the
+    session time zone.
     """
     s = F.substring(_col(c), 1, 19)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
-
-    return F.when(
-        s.rlike(_ISO_SECONDS),
-        F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), F.substring(s, 18, 2).cast("decimal(8,6)")
-        ),
-    )
+    return F.when(s.rlike(_ISO_SECONDS), s.try_cast("timestamp_ntz"))
 
 
 def order_day_from_text(c: Column | str) -> Column:
     """Order day of a created-at text: the date of :func:`parse_iso_seconds`."""
-    return F.to_date(parse_iso_seconds(c))
+    s = F.substring(_col(c), 1, 19)
+    return F.when(s.rlike(_ISO_SECONDS), F.substring(s, 1, 10).try_cast("date"))
 
 
 def rounded_qty(c: Column | str) -> Column:
     """Quantity text as a whole number, rounded half away from zero.
 
     Surrounding whitespace is ignored; anything that is not a plain decimal
-    (``abc``, ``1 kg``, ``1,000``, blank) gives NULL.
+    (``abc``, ``1 kg``, ``1,000``, ``1e3``, blank) gives NULL.
     """
-    s = strip_ws(c)
-    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast("decimal(38,0)"))
+    col = _col(c)
+    return F.when(col.rlike(_PLAIN_DECIMAL), col.try_cast("decimal(38,0)"))
 
 
 def not_excluded_seller(c: Column | str, excluded: Iterable[str]) -> Column:
@@ -80,8 +76,7 @@ def default_status(c: Column | str, default: str) -> Column:
 def null_masked_pincode(c: Column | str) -> Column:
     """NULL when the upper-cased pincode contains ``XXX`` or ``*``; otherwise unchanged."""
     col = _col(c)
-    up = F.upper(col)
-    return F.when(~(up.contains("XXX") | up.contains("*")), col)
+    return F.when(~(F.upper(col).contains("XXX") | col.contains("*")), col)
 
 
 def tag_domain(c: Column | str, code: str, tag: str, other: str) -> Column:

@@ -115,7 +115,7 @@ def category_orders(b2c_facts: DataFrame) -> DataFrame:
     )
     per_geo = per_order.groupBy("order_date", "category", *GEO_SIX).agg(
         F.count_distinct("network_order_id").alias("orders"),
-        F.count_distinct("pincode").alias("pincodes"),
+        _distinct_pincodes("pincode").alias("pincodes"),
         F.sum("items").alias("items"),
         *_locality_counts(districts=False),
     )
@@ -149,7 +149,7 @@ def subcategory_orders(b2c_facts: DataFrame) -> DataFrame:
     agg = facts.groupBy("order_date", "category", "sub_category", *LANE).agg(
         *_state_names(),
         F.count_distinct("network_order_id").alias("total_orders_delivered"),
-        F.count_distinct("delivery_pincode").alias("pincode_count"),
+        _distinct_pincodes("delivery_pincode").cast("long").alias("pincode_count"),
         F.sum("total_items").alias("total_items"),
         *_locality_counts(),
     )
@@ -219,7 +219,7 @@ def logistics_category_orders(logistics_facts: DataFrame) -> DataFrame:
     )
     per_geo = per_order.groupBy("order_date", "category", *GEO_SIX).agg(
         F.count_distinct("network_retail_order_id").alias("orders"),
-        F.count_distinct("pincode").alias("pincodes"),
+        _distinct_pincodes("pincode").alias("pincodes"),
         F.sum("items").alias("items"),
         *_locality_counts(districts=False),
     )

@@ -25,9 +25,8 @@ from ordermesh.operators import dims as D
 from ordermesh.operators import insights as I
 from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
-from ordermesh.operators.geo import sized_broadcast
 from ordermesh.plans.journal import Journal
-from ordermesh.sources import feeds, sinks
+from ordermesh.sources import sinks
 
 FEED_OF_FACT = {
     "b2c_order_facts": "b2c",
@@ -202,13 +201,14 @@ def write_fact_days(t: jobs.Tables, table: str, path: str, journal: Journal) ->
     half-written by an interrupted run is replaced whole. Journalled days are
     never rebuilt.
     """
-    done = sized_broadcast(journal.done_days(table), t.cfg.broadcast_row_limit)
+    # One row per committed calendar day: bounded by the length of the history, so always broadcast.
+    done = F.broadcast(journal.done_days(table))
     todo = build_fact(t, table).join(done, "order_date", "left_anti")
     write_fact(todo, path, table, whole=False)
     written = sinks.read_table(t.spark, path).select(F.col("order_date").cast("date").alias("order_date"))
     new_days = written.join(done, "order_date", "left_anti").groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
     journal.record_days(table, new_days)
-    return int(journal.entries().where(F.col("unit") == table).agg(F.sum("rows")).first()[0] or 0)
+    return journal.day_rows(table)
 
 
 def read_committed(spark: SparkSession, path: str, journal: Journal, table: str) -> DataFrame:

@@ -57,10 +57,12 @@ def read_feed(
     Rows without an order day are dropped. Bounds are inclusive; ``None`` leaves
     that side open.
     """
-    df = read_raw(spark, root, schemas.FEED_TABLES[feed])
-    df = df.withColumn("order_date", feed_order_day(feed)).where(F.col("order_date").isNotNull())
+    df = read_raw(spark, root, schemas.FEED_TABLES[feed]).withColumn("order_date", feed_order_day(feed))
+    # A bound already rejects a NULL day; testing it separately would parse every line twice.
     if start is not None:
         df = df.where(F.col("order_date") >= F.lit(start))
+    else:
+        df = df.where(F.col("order_date").isNotNull())
     if end is not None:
         df = df.where(F.col("order_date") <= F.lit(end))
     return df
