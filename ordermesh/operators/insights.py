@@ -193,7 +193,12 @@ def district_growth(district: DataFrame, periods: Periods) -> DataFrame:
     rows = sums.select("delivery_state", "delivery_district", F.explode(shapes).alias("_r")).select(
         "delivery_state", "delivery_district", "_r.v.*"
     )
-    return _with_gains(rows, periods)
+    return _with_gains(rows, periods).orderBy(*_growth_order())
+
+
+def _growth_order() -> list[Column]:
+    """Highest total, then intrastate, then intradistrict MTD gain percentage first."""
+    return [F.desc("total_gain_percent"), F.desc("intrastate_gain_percent"), F.desc("intradistrict_gain_percent")]
 
 
 def district_growth_merged(district: DataFrame, periods: Periods) -> DataFrame:
@@ -202,7 +207,7 @@ def district_growth_merged(district: DataFrame, periods: Periods) -> DataFrame:
     present = F.lit(False)
     for p in _PERIODS:
         present = present | (F.col(f"_n_{p}") > 0)
-    return _with_gains(sums.where(present), periods)
+    return _with_gains(sums.where(present), periods).orderBy(*_growth_order())
 
 
 def subcategory_growth(subcategory: DataFrame, periods: Periods) -> DataFrame:
@@ -228,7 +233,7 @@ def subcategory_growth(subcategory: DataFrame, periods: Periods) -> DataFrame:
         F.when(F.col("prev_mtd_demand") == 0, F.lit(100)).otherwise(whole_percent(gain, F.col("prev_mtd_demand"))).cast("int").alias("gain_percent"),
         period_label(F.lit(cur[0]), F.lit(cur[1]), " - ").alias("current_period"),
         period_label(F.lit(prev[0]), F.lit(prev[1]), " - ").alias("prev_period"),
-    )
+    ).orderBy(F.desc("gain_percent"))
 
 
 # ------------------------------------------------------------------ seller concentration

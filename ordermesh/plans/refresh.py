@@ -152,12 +152,31 @@ def _empty_sub_growth(sub: DataFrame) -> DataFrame:
     return I.subcategory_growth(sub, _placeholder_periods()).limit(0)
 
 
+# Order of the rows a daily mart is written in: by day, then its main lookup column.
+MART_ORDER = {
+    "district_orders": ("delivery_district",),
+    "category_orders": ("category",),
+    "subcategory_orders": ("category", "sub_category"),
+    "b2b_district_orders": ("delivery_district",),
+    "voucher_district_orders": ("delivery_district",),
+    "logistics_district_orders": ("delivery_district",),
+    "logistics_category_orders": ("category",),
+}
+
+
 def publish_marts(store: FactStore, t: jobs.Tables, names: tuple[str, ...], out: str) -> list[tuple[str, int]]:
-    """Replace every named mart under ``out``; return (table, rows) in publishing order."""
+    """Replace every named mart under ``out``; return (table, rows) in publishing order.
+
+    Daily marts are written range-partitioned and sorted by day and their
+    main lookup column, NULLs last, so a dashboard's date-range read skips
+    whole files by their statistics.
+    """
     spark = store.spark
     counts = []
     for name, df in build_marts(store, t, names).items():
         path = os.path.join(out, name)
+        if name in MART_ORDER:
+            df = sinks.day_layout(df, "order_date", *MART_ORDER[name])
         sinks.publish(df, path)
         counts.append((name, sinks.read_table(spark, path).count()))
     return counts

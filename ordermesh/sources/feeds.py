@@ -72,6 +72,22 @@ def read_pincode_sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "pincode_areas")
 
 
+def read_pincode_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The pincode sheet exported as CSV with a header row, every value kept as text.
+
+    Header names are matched by name, ignoring case, spaces and underscores
+    (``Pincode``, ``Districtname``, ``Statename``, ``Statecode``), so column
+    order in the export does not matter.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    wanted = {"pincode": "pincode", "districtname": "district_name", "statename": "state_name", "statecode": "state_code"}
+    by_key = {c.lower().replace(" ", "").replace("_", ""): c for c in raw.columns}
+    missing = [k for k in wanted if k not in by_key]
+    if missing:
+        raise ValueError(f"pincode sheet lacks columns: {', '.join(missing)}")
+    return raw.select(*[F.col(f"`{by_key[k]}`").cast("string").alias(v) for k, v in wanted.items()])
+
+
 def read_catalogue(spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Catalogue listings dated on or after the start date (NULL dates dropped).
 

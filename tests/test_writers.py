@@ -137,3 +137,13 @@ def test_summary_records_are_json_arrays(spark, sf0001):
 
 def test_work_root_comes_from_the_session(spark):
     assert sinks.work_root(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_pincode_sheet_csv_binds_headers_by_name(spark, tmp_path):
+    from ordermesh.sources.feeds import read_pincode_csv
+
+    # A made-up export with its columns in another order and spelled as the sheet spells them.
+    path = tmp_path / "sheet.csv"
+    path.write_text("Statename,Pincode,Statecode,Districtname\nDelhi,110001,DL,New Delhi\nGoa,403001,,North Goa \n")
+    rows = read_pincode_csv(spark, str(path)).collect()
+    assert [tuple(r) for r in rows] == [("110001", "New Delhi", "Delhi", "DL"), ("403001", "North Goa ", "Goa", None)]
