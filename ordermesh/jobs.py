@@ -26,6 +26,7 @@ from ordermesh.operators import dims as D
 from ordermesh.operators import facts as FX
 from ordermesh.operators import forecast as FC
 from ordermesh.operators import insights as I
+from ordermesh.operators import latency as LT
 from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
 from ordermesh.operators import trends as TR
@@ -34,17 +35,27 @@ from ordermesh.sources import feeds
 
 
 class Tables:
-    """Raw tables of one folder and the facts derived from them."""
+    """Raw tables of one folder and the facts derived from them.
 
-    def __init__(self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT):
+    ``staged`` optionally maps feeds to their day-partitioned staged copies
+    (see :func:`ordermesh.plans.refresh.stage_feeds`). A feed read from its
+    staged copy filters on the ``order_date`` partition column, so a job over
+    a range of days opens only those days' folders instead of parsing the
+    order day of every raw line.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT, staged: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.cfg = cfg
+        self.staged = dict(staged or {})
 
     def raw(self, name: str) -> DataFrame:
         return feeds.read_raw(self.spark, self.root, name)
 
     def feed(self, feed: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        if feed in self.staged:
+            return feeds.read_staged_feed(self.spark, self.staged[feed], feed, start, end)
         return feeds.read_feed(self.spark, self.root, feed, start, end)
 
     def kept_feed(self, feed: str, end: dt.date | None = None, start: dt.date | None = None) -> DataFrame:
@@ -70,6 +81,9 @@ class Tables:
         return FX.voucher_order_facts(self.kept_feed("voucher", end, start), self.lookup, self.cfg)
 
     def logistics_facts(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        if "logistics" in self.staged:
+            # Staged rows all have a day on or after the start date; the others would be dropped anyway.
+            return FX.logistics_facts(self.feed("logistics", start, end), self.lookup, self.cfg)
         # The logistics filter tests NULL fields itself, so rows without a day are read too.
         rows = feeds.read_raw(self.spark, self.root, "shipment_updates").withColumn(
             "order_date", feeds.feed_order_day("logistics")
@@ -482,3 +496,10 @@ def approx_top_providers(spark: SparkSession, root: str) -> DataFrame:
 def order_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily retail orders per delivery state for the last four weeks, forecast from the weeks before."""
     return FC.order_volume_forecast(M.district_orders(Tables(spark, root).b2c_facts()))
+
+
+def logistics_assignment_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and carrier: shipments, assigned shipments and approximate assignment-latency percentiles."""
+    t = Tables(spark, root)
+    rows = t.raw("shipment_updates").withColumn("order_date", feeds.feed_order_day("logistics"))
+    return LT.logistics_assignment_latency(FX.distinct_timed_shipments(rows, t.cfg))

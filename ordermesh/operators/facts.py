@@ -268,3 +268,9 @@ def seller_catalogue(listings: DataFrame, lookup: PincodeLookup) -> DataFrame:
     return joined.select(
         "provider_key", "order_date", "category", "sub_category", "seller_district", "seller_state", "seller_state_code"
     )
+
+
+def distinct_timed_shipments(rows: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """Cleaned shipments with their creation time, repeats removed (the fact keeps only the day)."""
+    base_cols = [c for c in LOGISTICS_COLUMNS if not c.startswith(("delivery_d", "delivery_s", "seller_"))]
+    return clean_shipments(rows, cfg).select(*base_cols, "order_created_at").distinct()

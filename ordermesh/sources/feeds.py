@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermesh import schemas
 from ordermesh.config import DEFAULT, EtlConfig
@@ -68,6 +69,23 @@ def read_feed(
     return df
 
 
+def read_staged_feed(
+    spark: SparkSession, path: str, feed: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """A feed's staged copy (raw rows in ``order_date=`` folders), limited to ``[start, end]``.
+
+    The bounds are partition filters: folders outside them are never opened.
+    Unreadable or empty files are skipped.
+    """
+    schema = T.StructType(schemas.RAW_TABLES[schemas.FEED_TABLES[feed]].fields + [T.StructField("order_date", T.DateType())])
+    df = spark.read.option("ignoreCorruptFiles", "true").schema(schema).parquet(path)
+    if start is not None:
+        df = df.where(F.col("order_date") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("order_date") <= F.lit(end))
+    return df
+
+
 def read_pincode_sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "pincode_areas")
 

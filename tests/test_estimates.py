@@ -64,3 +64,28 @@ def test_forecast_beats_seasonal_naive(spark, sf001):
     model_error = (fc["predicted_orders"] - fc["actual_orders"]).abs().sum()
     naive_error = (naive["naive_orders"] - naive["actual_orders"]).abs().sum()
     assert model_error <= 0.9 * naive_error, (model_error, naive_error)
+
+
+def test_assignment_latency_against_brute_force(spark, sf001):
+    import pandas as pd
+
+    from ordermesh.operators import facts as FX
+    from ordermesh.sources.feeds import feed_order_day
+
+    t = jobs.Tables(spark, sf001)
+    rows = t.raw("shipment_updates").withColumn("order_date", feed_order_day("logistics"))
+    timed = FX.distinct_timed_shipments(rows).toPandas()
+    got = jobs.logistics_assignment_latency(spark, sf001).toPandas()
+    timed["minutes"] = (pd.to_datetime(timed["f_agent_assigned_at_date"]) - pd.to_datetime(timed["order_created_at"])).dt.total_seconds() / 60
+    assert got["shipments"].sum() == len(timed)
+    assert got["assigned"].sum() == timed["f_agent_assigned_at_date"].notna().sum()
+    assert got["early_assignments"].sum() == (timed["minutes"] < 0).sum()
+    for _, r in got.iterrows():
+        grp = timed[(timed["order_date"] == r["order_date"]) & (timed["bpp_id"] == r["carrier"])]
+        v = sorted(grp.loc[grp["minutes"] >= 0, "minutes"])
+        if not v:
+            assert pd.isna(r["p50_minutes"])
+            continue
+        for p, col in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
+            ranks = [i + 1 for i, x in enumerate(v) if abs(x - r[col]) < 1e-9]
+            assert ranks and min(abs(k - p * len(v)) for k in ranks) <= max(1, 0.01 * len(v)) + 1

@@ -147,3 +147,15 @@ def test_pincode_sheet_csv_binds_headers_by_name(spark, tmp_path):
     path.write_text("Statename,Pincode,Statecode,Districtname\nDelhi,110001,DL,New Delhi\nGoa,403001,,North Goa \n")
     rows = read_pincode_csv(spark, str(path)).collect()
     assert [tuple(r) for r in rows] == [("110001", "New Delhi", "Delhi", "DL"), ("403001", "North Goa ", "Goa", None)]
+
+
+def test_staged_feeds_give_the_same_facts_and_prune_days(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    staged = jobs.Tables(spark, sf0001, staged=refresh.stage_feeds(t, str(tmp_path)))
+    for table in FACT_TABLES:
+        _same(refresh.build_fact(staged, table), refresh.build_fact(t, table))
+    latest = t.b2c_facts().agg(F.max("order_date")).first()[0]
+    week = staged.b2c_facts(latest - dt.timedelta(days=6), latest)
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
+    _same(week, t.b2c_facts(latest - dt.timedelta(days=6), latest))
