@@ -14,6 +14,7 @@ data).
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,20 @@ from ordermesh.operators.geo import PincodeLookup
 from ordermesh.sources import feeds
 
 
+_LOOKUPS: dict[tuple, PincodeLookup] = {}
+
+
+def _sheet_key(spark: SparkSession, path: str, cfg: EtlConfig) -> tuple | None:
+    """Session, sheet location, settings and the size and time of every sheet file; None when not local."""
+    if "://" in path or not os.path.exists(path):
+        return None
+    files = [path] if os.path.isfile(path) else sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs
+    )
+    stamp = tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+    return (spark.sparkContext.applicationId, path, cfg, stamp)
+
+
 class Tables:
     """Raw tables of one folder and the facts derived from them.
 
@@ -69,7 +84,13 @@ class Tables:
 
     @cached_property
     def lookup(self) -> PincodeLookup:
-        return PincodeLookup.build(self.sheet, self.cfg)
+        """The size-checked lookup, shared by every job of the session over the same, unchanged sheet."""
+        key = _sheet_key(self.spark, feeds.table_path(self.root, "pincode_areas"), self.cfg)
+        if key is None:
+            return PincodeLookup.build(self.sheet, self.cfg)
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = PincodeLookup.build(self.sheet, self.cfg)
+        return _LOOKUPS[key]
 
     def b2c_facts(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         return FX.b2c_order_facts(self.kept_feed("b2c", end, start), self.lookup, self.cfg)
@@ -292,20 +313,20 @@ def subcategory_growth(spark: SparkSession, root: str) -> DataFrame:
     return I.subcategory_growth(sub, periods)
 
 
-def _latest_b2c_day(t: Tables) -> dt.date | None:
+def latest_b2c_day(t: Tables) -> dt.date | None:
     return _b2c_order_days(t).agg(F.max("order_date")).first()[0]
 
 
 def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Share of providers holding at most 80% of the latest month's retail orders."""
     t = Tables(spark, root)
-    return I.seller_concentration(t.b2c_facts(), _latest_b2c_day(t), t.cfg)
+    return I.seller_concentration(t.b2c_facts(), latest_b2c_day(t), t.cfg)
 
 
 def approx_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Seller concentration from approximate per-provider distinct order counts."""
     t = Tables(spark, root)
-    return I.seller_concentration(t.b2c_facts(), _latest_b2c_day(t), t.cfg, approximate=True)
+    return I.seller_concentration(t.b2c_facts(), latest_b2c_day(t), t.cfg, approximate=True)
 
 
 # ------------------------------------------------------------------ quality and coverage
@@ -337,10 +358,10 @@ def feed_freshness(spark: SparkSession, root: str, as_of: dt.date | None = None)
     retail order day, as for a nightly run over this data.
     """
     t = Tables(spark, root)
-    return _freshness(t, as_of or data_anchored_as_of(t))
+    return freshness_of(t, as_of or data_anchored_as_of(t))
 
 
-def _freshness(t: Tables, as_of: dt.date) -> DataFrame:
+def freshness_of(t: Tables, as_of: dt.date) -> DataFrame:
     lo, hi = Q.month_range(as_of)
     month_rows = {}
     for feed in ORDER_FEEDS:

@@ -19,33 +19,36 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))
 
 
-def _body(name: str) -> str:
+def body(name: str) -> str:
+    """The statement of ``name`` as written, its dependencies not inlined."""
     return (_DIR / f"{name}.sql").read_text()
 
 
-def _needs(name: str) -> list[str]:
-    for line in _body(name).splitlines():
+def needs(name: str) -> list[str]:
+    """The statements ``name`` reads as tables, from its ``-- needs:`` line."""
+    for line in body(name).splitlines():
         if line.startswith("-- needs:"):
             return [n.strip() for n in line.split(":", 1)[1].split(",") if n.strip()]
     return []
 
 
-def _ordered(name: str, seen: dict[str, None]) -> None:
-    for dep in _needs(name):
+def add_dependencies(name: str, seen: dict[str, None]) -> None:
+    """Add the transitive dependencies of ``name`` to ``seen``, each after its own dependencies."""
+    for dep in needs(name):
         if dep not in seen:
-            _ordered(dep, seen)
+            add_dependencies(dep, seen)
             seen[dep] = None
 
 
 def statement(name: str) -> str:
     """The self-contained statement for ``name``, its dependencies inlined."""
     deps: dict[str, None] = {}
-    _ordered(name, deps)
-    body = _body(name)
+    add_dependencies(name, deps)
+    text = body(name)
     if not deps:
-        return body
-    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    stripped = "\n".join(line for line in body.splitlines() if not line.startswith("--")).lstrip()
+        return text
+    ctes = ",\n".join(f"{d} AS (\n{body(d)}\n)" for d in deps)
+    stripped = "\n".join(line for line in text.splitlines() if not line.startswith("--")).lstrip()
     if stripped[:4].upper() == "WITH":
         return f"WITH {ctes},\n{stripped[4:].lstrip()}"
     return f"WITH {ctes}\n{stripped}"

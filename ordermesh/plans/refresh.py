@@ -252,7 +252,7 @@ def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date
     (after an interruption, or after completion) skips them, so a restarted
     run ends with exactly the tables an uninterrupted run writes.
     """
-    Q.require_fresh(jobs._freshness(t, as_of or dt.date.today()))
+    Q.require_fresh(jobs.freshness_of(t, as_of or dt.date.today()))
     journal = Journal(t.spark, out)
     paths = {table: os.path.join(out, table) for table in FACT_TABLES}
     counts = [(table, write_fact_days(t, table, paths[table], journal)) for table in FACT_TABLES]
@@ -365,7 +365,7 @@ def b2c_order_facts_range(
     """
     t = jobs.Tables(spark, root)
     if to_day is None:
-        to_day = jobs._latest_b2c_day(t) or dt.date.today()
+        to_day = jobs.latest_b2c_day(t) or dt.date.today()
     if from_day is None:
         from_day = to_day - dt.timedelta(days=27)
     facts = t.b2c_facts(from_day, to_day)
