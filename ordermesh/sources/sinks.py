@@ -5,10 +5,9 @@ tables replace only the days a write carries (dynamic partition overwrite),
 which Spark commits per partition at the end of the job, so a failed or lost
 job leaves the earlier version of every day in place.
 
-Before a day-partitioned write the rows are range-partitioned on the day (and
-an optional second key): every task then covers a contiguous slice of days, a
-busy day is split over several tasks by the range sampler instead of landing
-in one, and each day folder gets a few files instead of one per task.
+Before a day-partitioned write the rows are rebalanced on the day (see
+:func:`day_layout`): each day folder gets a few files instead of one per task,
+and a busy day is still split over several tasks.
 """
 
 from __future__ import annotations
@@ -41,17 +40,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "ordermesh", job, uuid.uuid4().hex)
 
 
-def _target_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def day_layout(df: DataFrame, day: str = "order_date", *cluster: Column | str) -> DataFrame:
+    """Rebalance on the day, then sort each task's rows by day and ``cluster``, NULLs last.
 
-
-def day_layout(df: DataFrame, day: str = "order_date", *cluster: Column | str, partitions: int | None = None) -> DataFrame:
-    """Range-partition on the day (then ``cluster``) and sort within partitions, NULLs last."""
+    The ``REBALANCE`` hint lets adaptive execution even out the write: a busy
+    day is split over several tasks and small days share one, without the
+    sampling pass (and the second computation of the input) that range
+    partitioning needs. Sorting within each task keeps every file's values of
+    the cluster columns in narrow ranges for Parquet statistics to skip on.
+    """
     keys = [F.col(day).asc_nulls_last()] + [
         (F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cluster
     ]
-    n = partitions or _target_partitions(df)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", day).sortWithinPartitions(*keys)
 
 
 def publish(df: DataFrame, path: str, partition_by: str | None = None) -> None:
