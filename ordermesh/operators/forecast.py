@@ -25,6 +25,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermesh.sources.sinks import work_root
+
 LEVEL_DAYS = 28
 PROFILE_DAYS = 56
 
@@ -37,10 +39,15 @@ def daily_state_orders(district: DataFrame) -> DataFrame:
 
 
 def order_volume_forecast(district: DataFrame, horizon: int = 28) -> DataFrame:
-    """Forecast the last ``horizon`` days of history from the days before them, next to the actuals."""
-    daily = daily_state_orders(district)
-    latest = daily.agg(F.max("order_date")).first()[0]
+    """Forecast the last ``horizon`` days of history from the days before them, next to the actuals.
+
+    The daily series (one row per state and day) is checkpointed once, so the
+    three passes over it never recompute the facts and marts beneath it.
+    """
     spark = district.sparkSession
+    work_root(spark)
+    daily = daily_state_orders(district).checkpoint(eager=True)
+    latest = daily.agg(F.max("order_date")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "delivery_state_code string, order_date date, predicted_orders double, actual_orders bigint")
     window_start = latest - dt.timedelta(days=horizon - 1)
@@ -95,6 +102,8 @@ def order_volume_forecast(district: DataFrame, horizon: int = 28) -> DataFrame:
 
 def seasonal_naive(district: DataFrame, horizon: int = 28) -> DataFrame:
     """The baseline: each window day predicted by the same weekday of the last full week before the window."""
+    work_root(district.sparkSession)
+    district = district.checkpoint(eager=True)
     daily = daily_state_orders(district)
     latest = daily.agg(F.max("order_date")).first()[0]
     window_start = latest - dt.timedelta(days=horizon - 1)
