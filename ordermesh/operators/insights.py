@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from ordermesh.config import DEFAULT, EtlConfig
 from ordermesh.functions.clean import hundredths_share, period_label, whole_percent
+from ordermesh.sources.sinks import work_root
 
 PERIOD_BOUND_COLUMNS = (
     "anchor",
@@ -261,18 +262,27 @@ def seller_concentration(
     month_start = anchor.replace(day=1)
     month = b2c_facts.where(F.col("order_date").between(F.lit(month_start), F.lit(anchor)))
 
-    def distinct_orders() -> Column:
-        if approximate:
-            return F.approx_count_distinct("network_order_id", rsd)
-        return F.count_distinct("network_order_id")
-
-    totals = month.agg(distinct_orders().alias("total"), F.min("order_date").alias("first_day")).first()
+    if approximate:
+        totals = month.agg(
+            F.approx_count_distinct("network_order_id", rsd).alias("total"), F.min("order_date").alias("first_day")
+        ).first()
+        per_provider = month.groupBy("provider_key").agg(F.approx_count_distinct("network_order_id", rsd).alias("n"))
+    else:
+        # The month's distinct (provider, order) pairs, computed and checkpointed once: the total
+        # and the per-provider counts both read them instead of rebuilding the facts.
+        work_root(spark)
+        pairs = (
+            month.groupBy("provider_key", "network_order_id")
+            .agg(F.min("order_date").alias("first_day"))
+            .checkpoint(eager=True)
+        )
+        totals = pairs.agg(F.count_distinct("network_order_id").alias("total"), F.min("first_day").alias("first_day")).first()
+        per_provider = pairs.groupBy("provider_key").agg(F.count("network_order_id").alias("n"))
     total = int(totals["total"] or 0)
     first_day = totals["first_day"]
     if first_day is None:
         return spark.createDataFrame([], CONCENTRATION_SCHEMA)
 
-    per_provider = month.groupBy("provider_key").agg(distinct_orders().alias("n"))
     histogram = per_provider.groupBy("n").agg(
         F.count(F.lit(1)).alias("groups"), F.count("provider_key").alias("named_groups")
     )

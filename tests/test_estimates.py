@@ -89,3 +89,11 @@ def test_assignment_latency_against_brute_force(spark, sf001):
         for p, col in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
             ranks = [i + 1 for i, x in enumerate(v) if abs(x - r[col]) < 1e-9]
             assert ranks and min(abs(k - p * len(v)) for k in ranks) <= max(1, 0.01 * len(v)) + 1
+
+
+def test_approx_concentration_within_tolerance(spark, sf001):
+    exact = jobs.seller_concentration(spark, sf001).first()
+    approx = jobs.approx_seller_concentration(spark, sf001).first()
+    assert approx["current_period"] == exact["current_period"]
+    e, a = exact["percentage_of_providers_meeting_80p"], approx["percentage_of_providers_meeting_80p"]
+    assert abs(a - e) <= max(0.05 * abs(e), 1.0)
