@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 from ordermesh.config import DEFAULT, EtlConfig
 from ordermesh.functions import clean as C
+from ordermesh.operators.facts import (
+    LOGISTICS_COLUMNS,
+    derive_shipment_columns,
+    p2p_cancelled_unassigned,
+    shipment_rejection,
+)
 from ordermesh.operators.geo import duplicated_pincodes, sized_broadcast, spread_null_key
 from ordermesh.operators.rows import repeat_rows
 
@@ -280,8 +286,6 @@ def shipment_rejections(raw_with_day: DataFrame, cfg: EtlConfig = DEFAULT) -> Da
     an aggregation (combined map-side) and re-emitted in bounded chunks, so a
     row repeated millions of times never becomes one array or one task.
     """
-    from ordermesh.operators.facts import LOGISTICS_COLUMNS, derive_shipment_columns, p2p_cancelled_unassigned, shipment_rejection
-
     rules = shipment_rejection(cfg)
     reason = None
     for name, failing in rules:
