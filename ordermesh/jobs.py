@@ -524,3 +524,8 @@ def logistics_assignment_latency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = t.raw("shipment_updates").withColumn("order_date", feeds.feed_order_day("logistics"))
     return LT.logistics_assignment_latency(FX.distinct_timed_shipments(rows, t.cfg))
+
+
+def provider_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly active, retained and lost retail providers."""
+    return TR.provider_churn_monthly(Tables(spark, root).b2c_facts())

@@ -126,3 +126,34 @@ def new_providers_monthly(b2c_facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_providers"), F.count_if("_new").alias("new_providers")
     )
     return agg.withColumn("returning_providers", F.col("active_providers") - F.col("new_providers"))
+
+
+def provider_churn_monthly(b2c_facts: DataFrame) -> DataFrame:
+    """Per month: active retail providers, those retained from the previous month, and those lost since.
+
+    A provider is lost in a month when it was active the month before and is
+    not active in it. Provider months are reduced to distinct pairs; the next
+    active month of each comes from a window over that provider's own months.
+    Months are those holding facts, the first one with nothing retained or lost.
+    """
+    months = (
+        b2c_facts.where(F.col("provider_key").isNotNull())
+        .select("provider_key", F.trunc("order_date", "month").alias("month_start"))
+        .distinct()
+    )
+    following = F.lead("month_start").over(Window.partitionBy("provider_key").orderBy("month_start"))
+    moves = months.select(
+        F.add_months("month_start", 1).alias("month_start"),
+        F.coalesce(following == F.add_months("month_start", 1), F.lit(False)).alias("_kept"),
+    )
+    transitions = moves.groupBy("month_start").agg(
+        F.count_if("_kept").alias("retained_providers"), F.count_if(~F.col("_kept")).alias("churned_providers")
+    )
+    active = months.groupBy("month_start").agg(F.count(F.lit(1)).alias("active_providers"))
+    joined = active.join(transitions, "month_start", "left")
+    return joined.select(
+        "month_start",
+        "active_providers",
+        F.coalesce("retained_providers", F.lit(0)).cast("long").alias("retained_providers"),
+        F.coalesce("churned_providers", F.lit(0)).cast("long").alias("churned_providers"),
+    )
