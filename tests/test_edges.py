@@ -151,7 +151,7 @@ def test_seller_concentration_example(spark):
 
 
 def test_growth_row_shape(spark):
-    # One district present only in the previous MTD and one with a NULL district name in both.
+    # Made-up mart rows: one district present only in the previous MTD, one with a NULL district name in both.
     rows = [
         (dt.date(2024, 3, 5), "Delhi", "New Delhi", 4, 1, 1),
         (dt.date(2024, 2, 3), "Delhi", "New Delhi", 2, 1, 1),
@@ -177,6 +177,7 @@ def test_growth_row_shape(spark):
 
 
 def test_shipment_cleaning(spark):
+    # Shipment rows made up for the test.
     base = dict(
         order_id="s1", transaction_id="t1", bap_id="buyer.a.example", bpp_id="lsp.a.example", provider_id="pr",
         item_id="i1", fulfillment_status="x", domain="nic2004:60232", f_agent_assigned_at_date=None,
@@ -220,6 +221,7 @@ def test_repeat_rows_chunks(spark):
 
 
 def test_district_counts_null_names_in_neither(spark):
+    # Fact rows made up for the test.
     facts = spark.createDataFrame(
         [
             (dt.date(2024, 3, 5), "o1", "A", "S1", "c1", "A", "S1", "c1", "p1", 1.0),
