@@ -278,17 +278,12 @@ def period_bounds(spark: SparkSession, root: str) -> DataFrame:
     return I.period_bounds(_b2c_order_days(Tables(spark, root)))
 
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
 def _growth(spark: SparkSession, root: str, build) -> DataFrame:
     t = Tables(spark, root)
     periods = _periods(t)
     district = M.district_orders(t.b2c_facts())
     if periods is None:
-        fallback = I.Periods(dt.date(1970, 1, 1), *[(dt.date(1970, 1, 1),) * 2] * 4)
-        return _empty_like(build(district, fallback))
+        return build(district, I.Periods.placeholder()).limit(0)
     return build(district, periods)
 
 
@@ -308,8 +303,7 @@ def subcategory_growth(spark: SparkSession, root: str) -> DataFrame:
     periods = _periods(t)
     sub = M.subcategory_orders(t.b2c_facts())
     if periods is None:
-        fallback = I.Periods(dt.date(1970, 1, 1), *[(dt.date(1970, 1, 1),) * 2] * 4)
-        return _empty_like(I.subcategory_growth(sub, fallback))
+        return I.subcategory_growth(sub, I.Periods.placeholder()).limit(0)
     return I.subcategory_growth(sub, periods)
 
 

@@ -87,6 +87,12 @@ class Periods:
             (row["prev_wtd_start"], row["prev_wtd_end"]),
         )
 
+    @classmethod
+    def placeholder(cls) -> "Periods":
+        """Periods for building an empty result with the right columns when there is no data."""
+        d = dt.date(1970, 1, 1)
+        return cls(d, (d, d), (d, d), (d, d), (d, d))
+
     def named(self) -> dict[str, tuple[dt.date, dt.date]]:
         return {
             "current_mtd": self.current_mtd,

@@ -131,7 +131,7 @@ def build_marts(store: FactStore, t: jobs.Tables, names: tuple[str, ...]) -> dic
                 I.district_growth(district, periods) if periods else _empty_growth(district)
             )
         if "subcategory_growth" in names:
-            sub = out.get("subcategory_orders") or M.subcategory_orders(b2c)
+            sub = out["subcategory_orders"] if "subcategory_orders" in out else M.subcategory_orders(b2c)
             out["subcategory_growth"] = I.subcategory_growth(sub, periods) if periods else _empty_sub_growth(sub)
     if "seller_concentration" in names:
         anchor = b2c.agg(F.max("order_date")).first()[0]
@@ -139,17 +139,12 @@ def build_marts(store: FactStore, t: jobs.Tables, names: tuple[str, ...]) -> dic
     return out
 
 
-def _placeholder_periods() -> I.Periods:
-    d = dt.date(1970, 1, 1)
-    return I.Periods(d, (d, d), (d, d), (d, d), (d, d))
-
-
 def _empty_growth(district: DataFrame) -> DataFrame:
-    return I.district_growth(district, _placeholder_periods()).limit(0)
+    return I.district_growth(district, I.Periods.placeholder()).limit(0)
 
 
 def _empty_sub_growth(sub: DataFrame) -> DataFrame:
-    return I.subcategory_growth(sub, _placeholder_periods()).limit(0)
+    return I.subcategory_growth(sub, I.Periods.placeholder()).limit(0)
 
 
 # Order of the rows a daily mart is written in: by day, then its main lookup column.
