@@ -159,3 +159,32 @@ def test_staged_feeds_give_the_same_facts_and_prune_days(spark, sf0001, tmp_path
     plan = week._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_date" in plan
     _same(week, t.b2c_facts(latest - dt.timedelta(days=6), latest))
+
+
+def test_streamed_shipments_never_emit_a_repeat_twice_across_restarts(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    raw = t.raw("shipment_updates")
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "out")
+    raw.write.parquet(landing)
+    streams.stream_logistics_facts(spark, landing, t.sheet, out, files_per_batch=1)
+    # The whole feed arrives again after a restart: every row is now a late repeat.
+    raw.write.mode("append").parquet(landing)
+    result = streams.stream_logistics_facts(spark, landing, t.sheet, out, files_per_batch=1)
+    expected = t.logistics_facts()
+    assert result.count() == expected.count()
+    _same(result.select(*expected.columns), expected)
+
+
+def test_streamed_district_mart_follows_late_lines_across_restarts(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    raw = t.raw("b2c_order_lines")
+    early, late = raw.randomSplit([0.7, 0.3], seed=11)
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "out")
+    early.write.parquet(landing)
+    streams.stream_district_orders(spark, landing, t.sheet, out, files_per_batch=2)
+    late.write.mode("append").parquet(landing)
+    result = streams.stream_district_orders(spark, landing, t.sheet, out, files_per_batch=2)
+    expected = jobs.district_orders(spark, sf0001)
+    _same(result.select(*expected.columns), expected)
