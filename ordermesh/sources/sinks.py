@@ -27,8 +27,12 @@ def work_root(spark: SparkSession) -> str:
     run), a fresh temporary folder is created and registered as the session's
     checkpoint folder, so every later call agrees on it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if context.getCheckpointDir() is None:
+            # Named in the session after the context started: register it so checkpoints work.
+            context.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="ordermesh-")
     spark.sparkContext.setCheckpointDir(local)
