@@ -287,11 +287,13 @@ def full_refresh_etl(spark: SparkSession, root: str, profile: str = "prod", as_o
     return _counts_frame(spark, counts)
 
 
-def marts_only_refresh(spark: SparkSession, root: str, profile: str = "prod") -> DataFrame:
-    """Write the facts once, then rebuild the marts of ``profile`` from them alone."""
+def marts_only_refresh(spark: SparkSession, root: str, facts_root: str, profile: str = "prod") -> DataFrame:
+    """Rebuild the marts of ``profile`` from the facts an earlier run wrote under ``facts_root``.
+
+    No feed is read again; ``root`` supplies only the pincode sheet, which the
+    district dimension is built from.
+    """
     t = jobs.Tables(spark, root)
-    facts_root = sinks.run_folder(spark, "facts")
-    publish_facts(t, facts_root)
     out = sinks.run_folder(spark, "marts_only_refresh")
     return _counts_frame(spark, rebuild_marts(t, facts_root, out, profile))
 

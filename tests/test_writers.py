@@ -188,3 +188,11 @@ def test_streamed_district_mart_follows_late_lines_across_restarts(spark, sf0001
     result = streams.stream_district_orders(spark, landing, t.sheet, out, files_per_batch=2)
     expected = jobs.district_orders(spark, sf0001)
     _same(result.select(*expected.columns), expected)
+
+
+def test_marts_only_refresh_reads_written_facts(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    refresh.publish_facts(t, str(tmp_path))
+    counts = dict((r["table_name"], r["rows"]) for r in refresh.marts_only_refresh(spark, sf0001, str(tmp_path)).collect())
+    assert counts["district_orders"] == jobs.district_orders(spark, sf0001).count()
+    assert counts["dim_districts"] == jobs.dim_districts(spark, sf0001).count()
