@@ -14,6 +14,7 @@ incremental refreshes, merges) replace only the days they carry.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from ordermesh.operators import quality as Q
 from ordermesh.plans.journal import Journal
 from ordermesh.sources import sinks
 
+_LOG = logging.getLogger(__name__)
+
 FEED_OF_FACT = {
     "b2c_order_facts": "b2c",
     "b2b_order_facts": "b2b",
@@ -238,6 +241,21 @@ def _once(journal: Journal, unit: str, produce) -> tuple[str, int]:
     return unit, rows
 
 
+def report_ambiguous_pincodes(t: jobs.Tables, paths: dict[str, str], out: str) -> int:
+    """Write the fact days whose lookup met a pincode listed twice in the sheet; warn if there are any.
+
+    Such pincodes resolve to no geography (the lookup keeps fact row counts
+    unchanged); the report says which feeds, days and roles are affected.
+    """
+    facts = {FEED_OF_FACT[name]: sinks.read_table(t.spark, path) for name, path in paths.items()}
+    path = os.path.join(out, "_reports", "enrichment_guard")
+    sinks.publish(Q.enrichment_guard(t.sheet, facts, t.cfg), path)
+    rows = sinks.read_table(t.spark, path).count()
+    if rows:
+        _LOG.warning("%d fact days and roles met ambiguous pincodes; see %s", rows, path)
+    return rows
+
+
 def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date | None = None) -> list[tuple[str, int]]:
     """Gate on feed freshness, then build and publish every fact and mart of ``profile`` under ``out``.
 
@@ -251,6 +269,7 @@ def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date
     journal = Journal(t.spark, out)
     paths = {table: os.path.join(out, table) for table in FACT_TABLES}
     counts = [(table, write_fact_days(t, table, paths[table], journal)) for table in FACT_TABLES]
+    _once(journal, "enrichment_guard_report", lambda: report_ambiguous_pincodes(t, paths, out))
     counts.append(_once(journal, "pincode_dim_load", lambda: load_pincode_dim(t, out).count()))
     if journal.table_rows("seller_catalogue") is None or journal.table_rows("monthly_providers") is None:
         for unit, rows in refresh_catalogue(t, out):

@@ -196,3 +196,12 @@ def test_marts_only_refresh_reads_written_facts(spark, sf0001, tmp_path):
     counts = dict((r["table_name"], r["rows"]) for r in refresh.marts_only_refresh(spark, sf0001, str(tmp_path)).collect())
     assert counts["district_orders"] == jobs.district_orders(spark, sf0001).count()
     assert counts["dim_districts"] == jobs.dim_districts(spark, sf0001).count()
+
+
+def test_nightly_run_reports_ambiguous_pincodes(spark, sf001, tmp_path):
+    t = jobs.Tables(spark, sf001)
+    refresh.nightly_run(t, str(tmp_path), "prod", jobs.data_anchored_as_of(t))
+    report = spark.read.parquet(str(tmp_path / "_reports" / "enrichment_guard"))
+    expected = jobs.enrichment_guard(spark, sf001)
+    assert report.count() == expected.count() > 0
+    _same(report.select(*expected.columns), expected)
