@@ -10,15 +10,20 @@ partner, and only those are spread out. Only Spark's own functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.sources import sinks
 
 #: Lines with fewer words are left alone: headings and closing words recur in good texts.
 LEAST_WORDS = 5
-#: Bits of a word's place hash; their sum over a line of millions of words fits 64.
-_PLACE_BITS = (1 << 40) - 1
+#: Documents with lines to look at again that are sent to every task; beyond it, texts are shuffled to them instead.
+SENT_ROWS = 200_000
+#: Bits of a word's hash; their sum over a line of millions of words fits 64.
+_SUMMED_BITS = (1 << 40) - 1
+
+
+_GAP = r"[\x20\t\r\x0B\f]"
 
 
 def _lines(text: Column) -> Column:
@@ -26,45 +31,58 @@ def _lines(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, "[\\x20\\t\\r\\x0B\\f]+"), lambda w: w != "")
+    return F.filter(F.split(line, f"{_GAP}+"), lambda w: w != "")
+
+
+def _long(line: Column, least_words: int) -> Column:
+    """Whether a line has at least so many words; reads no further than the last of them."""
+    return line.rlike(rf"^{_GAP}*+(?:[^{_GAP[1:]}++{_GAP}++){{{least_words - 1}}}[^{_GAP[1:]}")
+
+
+def _total(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, h: total + h)
 
 
-def _place(word: Column, at: Column) -> Column:
-    return F.xxhash64(word, at.cast("int")).bitwiseAND(F.lit(_PLACE_BITS))
+def _shared(keyed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key another line has too; both sides read one exchange."""
+    keyed = keyed.repartition(key)
+    several = keyed.groupBy(key).agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select(key)
+    return keyed.join(several, key, "left_semi")
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(line) of every distinct line with an earlier one within one word of it."""
-    halves = firsts.select("line", F.explode(F.array("a", "b", "c")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select("line").distinct().join(firsts.select("line", "doc_id", "number"), "line")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+    wanted = _shared(firsts.select("line", F.explode(F.array("a", "b", "c")).alias("half")), "half").select("line").distinct()
+    wanted = wanted.join(firsts.select("line", "doc_id", "number"), "line").groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted")).checkpoint()
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
     read = docs.select("doc_id", _lines(F.col("text")).alias("lines")).join(wanted, "doc_id")
-    read = read.select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["number"].alias("number"), _words(F.get("lines", w["number"])).alias("words")))).alias("x"))
-    near = read.select("doc_id", "x.*").where(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"]).withColumn("n", F.size("words")).checkpoint()
-
-    # Sums of place hashes up to a word, and after it as if that word were missing, hash the rest of the line in order.
-    each = near.select("doc_id", "number", "line", "n", F.posexplode("words").alias("at", "word"))
-    each = each.withColumn("here", _place(F.col("word"), F.col("at"))).withColumn("moved", _place(F.col("word"), F.col("at") - 1))
-    whole = Window.partitionBy("line")
-    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest = F.sum("here").over(so_far) - F.col("here") + F.sum("moved").over(whole) - F.sum("moved").over(so_far)
-    each = each.select("doc_id", "number", "line", "n", "at", rest.alias("rest"))
-    full = near.select("doc_id", "number", "line", F.aggregate(F.transform("words", _place), F.lit(0).cast("bigint"), lambda s, x: s + x).alias("rest"), "n")
-
-    place = F.struct("doc_id", "number", "line")
-    changed = each.groupBy("n", "at", "rest").agg(F.min(place).alias("first"), F.max("line").alias("high"), F.min("line").alias("low")).where("low <> high").drop("low", "high")
-    changed = each.join(changed, ["n", "at", "rest"]).where("line <> first.line").select("line", F.col("first.line").alias("other"))
-    longer = each.select(F.col("line").alias("long"), place.alias("long_place"), (F.col("n") - 1).alias("n"), "rest").join(full.select("line", place.alias("place"), "n", "rest"), ["n", "rest"])
-    later = F.col("place") > F.col("long_place")
-    longer = longer.select(F.when(later, F.col("line")).otherwise(F.col("long")).alias("line"), F.when(later, F.col("long")).otherwise(F.col("line")).alias("other"))
-
-    pairs = changed.unionByName(longer).distinct().join(near.select("line", "words"), "line").join(near.select(F.col("line").alias("other"), F.col("words").alias("others")), "other")
+    read = read.select("doc_id", F.explode(F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), w["number"].alias("number"), F.get("lines", w["number"]).alias("text")))).alias("x"))
+    # A repeated doc_id can have other texts.
+    near = read.select("x.line", F.struct("doc_id", "x.number").alias("place"), "x.text").where(F.xxhash64(_words(F.col("text"))) == F.col("line")).dropDuplicates(["line"]).checkpoint()
+    near = near.select("line", "place", _words(F.col("text")).alias("words"))
+
+    # Taking a word's hash from the sum of all leaves the hash of the line without it.
+    here = lambda word, at: F.xxhash64(word, at).bitwiseAND(F.lit(_SUMMED_BITS))
+    without = near.select("line", "words", _total(F.transform("words", here)).alias("total"))
+    without = without.select("line", F.explode(F.transform("words", lambda w, at: F.xxhash64(F.size("words"), at, F.col("total") - here(w, at)))).alias("key"))
+    changed = _shared(without, "key").join(near.select("line", "place"), "line")
+    first = changed.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
+    changed = changed.join(first, "key").select("line", F.col("first.line").alias("other")).where("line <> other")
+
+    # A missing word moves those after it, so these hashes leave out the places; the words themselves are compared below.
+    anywhere = lambda word: F.xxhash64(word).bitwiseAND(F.lit(_SUMMED_BITS))
+    bag = near.select("line", "words", _total(F.transform("words", anywhere)).alias("total"))
+    longer = bag.select("line", F.explode(F.array_distinct(F.transform("words", lambda w: F.xxhash64(F.size("words") - 1, F.col("total") - anywhere(w))))).alias("key"))
+    longer = longer.join(bag.select(F.col("line").alias("other"), F.xxhash64(F.size("words"), F.col("total")).alias("key")), "key").select("line", "other")
+
+    pairs = changed.unionByName(longer).distinct().join(near, "line").join(near.select(*(F.col(c).alias(o) for c, o in (("line", "other"), ("place", "other_place"), ("words", "others")))), "other")
     differs = lambda a, b: F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False))
     shorter = F.least(F.size("words"), F.size("others"))
     same = lambda a, b: F.when(differs(a, b) == 0, shorter).otherwise(differs(a, b) - 1)
     matched = F.least(shorter, same(F.col("words"), F.col("others")) + same(F.reverse("words"), F.reverse("others")))
-    return pairs.where(F.greatest(F.size("words"), F.size("others")) - matched <= 1).select("line").distinct()
+    pairs = pairs.where(F.greatest(F.size("words"), F.size("others")) - matched <= 1)
+    return pairs.select(F.when(F.col("place") > F.col("other_place"), F.col("line")).otherwise(F.col("other")).alias("line")).distinct()
 
 
 def deduplicate(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -79,7 +97,7 @@ def deduplicate(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """
     sinks.work_root(docs.sparkSession)
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    lines = lines.select("doc_id", "number", _words(F.col("text")).alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
+    lines = lines.where(_long(F.col("text"), least_words)).select("doc_id", "number", _words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
     # A word's edit leaves the first or the last half of a line as it is; lines of neighbouring lengths need one more cut.
     half = lambda kind, words, size: F.xxhash64(F.lit(kind), size, words)
     first = lambda size: half(0, F.slice("words", F.lit(1), size), size)
@@ -92,7 +110,7 @@ def deduplicate(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     split = docs.select(*(_lines(F.col(c)).alias("text") if c == "text" else F.col(c) for c in docs.columns))  # once, below the join
     joined = split.join(kept.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    every = F.transform("text", lambda line, i: F.when(F.size(_words(line)) < least_words, i))
+    every = F.transform("text", lambda line, i: F.when(~_long(line, least_words), i))
     stay = F.array_sort(F.array_union(F.array_compact(every), F.coalesce("_kept", F.array().cast("array<int>"))))
     rest = F.array_join(F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.transform(stay, lambda i: F.get("text", i))), "\n")
     removed = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), 0).otherwise(F.size("text") - F.size(stay)).alias("n_lines_removed")

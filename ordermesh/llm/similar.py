@@ -171,7 +171,8 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             hub_of = first[run]
             signature, hub = s[-1], first[-1]
             other = hub_of != member
-            pairs = np.unique(np.stack([member[other], hub_of[other]], 1), axis=0)
+            both = np.stack([np.concatenate([member[other], hub_of[other]]), np.tile(hub_of[other], 2)], 1)  # a hub belongs to its group
+            pairs = np.unique(both, axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set", "hub"])
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +192,7 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     classes = described.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
 
     signed = docs.mapInArrow(sign, "signature bigint, set bigint").repartition("signature").sortWithinPartitions("signature", "set")
-    pairs = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct()
-    groups = pairs.unionByName(pairs.select(F.col("hub").alias("set"), "hub")).distinct().join(classes, "set").checkpoint()
+    groups = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct().join(classes, "set").checkpoint()
     sizes = groups.groupBy("hub").agg(F.sum("n_shingles").alias("total")).withColumn("slices", F.ceil(F.col("total") / GROUP_SHINGLES))
 
     wanted = groups.select("set", "doc_id").distinct()
