@@ -3,16 +3,18 @@
 Documents whose shingle sets have a Jaccard similarity of at least a threshold
 differ in few shingles for their size. Sets are tagged by size band, so that
 similar ones share a tag; per tag the shingle domain is partitioned, each part
-into three sub-parts, and every choice of two sub-parts gives a signature: a
-hash of the set's shingles in them. With more than half as many parts as
+into three sub-parts, and every choice of two sub-parts gives a
+signature: a hash of the set's shingles in them. With more than half as many parts as
 shingles may differ, one part holds at most one difference, and the signature
 that leaves out its sub-part is equal. So no similar pair is missed.
 
 Copies of one set are a class and count once. The documents behind one
-signature are compared with the help of a hub, the first among them: all that
-share a signature with a hub form its group, where components are grown from
-bit-marked sets without listing pairs. A group larger than a task should hold is
-cut into slices that are compared two by two.
+signature form the group of a hub, the first among them. A group is compared by
+sketches first: the sets' shingles counted in 256 bins, whose differences can
+only be fewer than those of the sets, so they rule out pairs safely. What they
+leave forms families, in which components are grown from bit-marked whole sets.
+Neither step lists pairs, and a group or family larger than a task should hold
+is cut into slices that are compared two by two.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm import graphs, texts
@@ -31,8 +33,10 @@ from ordermesh.sources import sinks
 
 #: Sub-parts of a part of the shingle domain; a signature leaves out one.
 SUBPARTS = 3
-#: Shingles of a group that one task compares.
-GROUP_SHINGLES = 3_000_000
+#: Bins of a sketch.
+BINS = 256
+#: Sketches of a group, and shingles of a family, that one task compares.
+GROUP_SKETCHES, FAMILY_SHINGLES = 3_000, 3_000_000
 #: Distinct sets a task remembers in order to give the signatures of copies once.
 REMEMBERED = 1_000_000
 
@@ -91,6 +95,43 @@ def signatures(sets: Ragged, percent: int) -> Ragged:
     return Ragged(np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)))
 
 
+def sketches(sets: Ragged) -> np.ndarray:
+    """Every set's number of shingles in each bin, 255 at most."""
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets))
+    counts = np.bincount(owner * BINS + (sets.values >> np.uint64(56)).astype(np.int64), minlength=len(sets) * BINS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(len(sets), BINS)
+
+
+def sketched_families(drawn: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the index of one that stands for all that links could lead to, judged by sketches."""
+    roots, left = np.full(len(sizes), -1), np.arange(len(sizes))
+    for seed in range(len(sizes)):
+        if roots[seed] >= 0:
+            continue
+        roots[seed] = seed
+        queue = [seed]
+        while queue:
+            own = queue.pop()
+            left = left[roots[left] < 0]
+            if not len(left):
+                break
+            allowed = (100 - percent) * (sizes[left] + sizes[own]) // (100 + percent)
+            fits = np.flatnonzero(np.abs(sizes[left] - sizes[own]) <= allowed)
+            larger, smaller = np.maximum(drawn[left[fits]], drawn[own]), np.minimum(drawn[left[fits]], drawn[own])
+            near = left[fits[(larger - smaller).sum(1, dtype=np.int64) <= allowed[fits]]]
+            roots[near] = seed
+            queue += near.tolist()
+    return roots
+
+
+def _sliced(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """Adds (low, high), the pair of slices that a task compares; a group of one slice has the pair (0, 0)."""
+    sizes = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).alias("slices"))
+    cut = rows.join(sizes, group).withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    others = F.expr("CASE WHEN slices <= 1 THEN array(0L) ELSE filter(sequence(0L, slices - 1), s -> s <> slice) END")
+    return cut.withColumn("other", F.explode(others)).select(*rows.columns, F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
+
+
 def grown_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the index of a set that stands for its component of links; exact, and without listing pairs."""
     sizes = np.array([len(s) for s in sets])
@@ -141,7 +182,8 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         for part in texts.parts(batches):
             sets = shingle_sets(part.column("text"), size)
             n = np.diff(sets.offsets)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(set_hashes(sets), mask=n == 0)], ["doc_id", "n_shingles", "set"])
+            drawn = pa.array([x.tobytes() for x in sketches(sets)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(set_hashes(sets), mask=n == 0), drawn], ["doc_id", "n_shingles", "set", "sketch"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -181,6 +223,13 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             found = pa.RecordBatch.from_arrays([part.column("set"), part.column("doc_id"), Ragged(sets.values.view(np.int64), sets.offsets).to_arrow(pa.int64())], ["set", "doc_id", "shingles"])
             yield found.filter(pa.array(set_hashes(sets) == part.column("set").to_numpy()))  # a repeated doc_id can have other texts
 
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["doc_id"].to_numpy()
+        drawn = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), BINS)
+        roots = sketched_families(drawn, rows["n_shingles"].to_numpy(), percent)
+        apart = roots != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[apart], "b": ids[roots[apart]]})
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id")
         ids = rows["doc_id"].to_numpy()
@@ -188,19 +237,18 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         apart = roots != np.arange(len(ids))
         return pd.DataFrame({"a": ids[apart], "b": ids[roots[apart]]})
 
-    described = docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set bigint").checkpoint()
-    classes = described.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    described = docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set bigint, sketch binary").checkpoint()
+    classes = described.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).checkpoint()
 
     signed = docs.mapInArrow(sign, "signature bigint, set bigint").repartition("signature").sortWithinPartitions("signature", "set")
-    groups = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct().join(classes, "set").checkpoint()
-    sizes = groups.groupBy("hub").agg(F.sum("n_shingles").alias("total")).withColumn("slices", F.ceil(F.col("total") / GROUP_SHINGLES))
-
-    wanted = groups.select("set", "doc_id").distinct()
-    sets = docs.join(wanted, "doc_id").mapInArrow(read_sets, "set bigint, doc_id bigint, shingles array<bigint>")
-    members = groups.select("set", "hub").join(sizes, "hub").withColumn("slice", F.pmod(F.xxhash64("set"), "slices"))
-    others = F.expr("CASE WHEN slices = 1 THEN array(0L) ELSE filter(sequence(0L, slices - 1), s -> s <> slice) END")
-    members = members.withColumn("other", F.explode(others)).select("set", "hub", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
-    links = members.join(sets, "set").groupBy("hub", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    groups = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct().join(classes.select("set", "doc_id"), "set").select("hub", "doc_id").checkpoint()
+    sketched = _sliced(groups, "hub", F.lit(1), GROUP_SKETCHES).join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    families = graphs.components(sketched.groupBy("hub", "low", "high").applyInPandas(gather, "a bigint, b bigint"))
+
+    members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(classes.select("doc_id", "set", "n_shingles"), "doc_id")
+    sets = docs.join(members.select("doc_id", "set"), "doc_id").mapInArrow(read_sets, "set bigint, doc_id bigint, shingles array<bigint>")
+    members = _sliced(members.select("doc_id", "family", "n_shingles"), "family", F.col("n_shingles"), FAMILY_SHINGLES)
+    links = members.select("doc_id", "family", "low", "high").join(sets, "doc_id").groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
     reached = graphs.components(links)
     labelled = classes.join(reached, classes["doc_id"] == reached["id"], "left").select("set", F.coalesce("component", "doc_id").alias("component"))
