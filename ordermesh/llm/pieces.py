@@ -362,7 +362,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 flat = Chunk(shared.value, row["piece"], row["length"]).matrix().ravel().tolist()
-                yield pa.RecordBatch.from_pylist([{"key": row["key"], "number": row["number"], "matrix": flat}])
+                yield pa.RecordBatch.from_pylist([{"key": row["key"], "number": row["number"], "matrix": flat}], schema=matrix_schema)
 
     def states(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number")
@@ -380,6 +380,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     doc_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     split_schema = pa.schema([("key", pa.int64()), ("doc_id", doc_type), ("number", pa.int32()), ("piece", pa.string()), ("length", pa.int32())])
+    matrix_schema = pa.schema([("key", pa.int64()), ("number", pa.int32()), ("matrix", pa.list_(pa.float64()))])
     trace_schema = pa.schema([("key", pa.int64()), ("doc_id", doc_type), ("number", pa.int32()), ("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
     result = f"doc_id {kind}, ids array<int>, n_tokens bigint, exact boolean"
     sinks.work_root(docs.sparkSession)
