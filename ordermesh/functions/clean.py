@@ -110,7 +110,7 @@ def numeric_pincode(c: Column | str) -> Column:
     """All-digit text becomes its integer as text (leading zeros lost); anything else ``-1``."""
     col = _col(c)
     no_zeros = F.regexp_replace(col, "^0+", "")
-    return F.when(col.rlike("^[0-9]+$"), F.when(no_zeros == "", F.lit("0")).otherwise(no_zeros)).otherwise(F.lit("-1"))
+    return F.when(col.rlike(r"^[0-9]+\z"), F.when(no_zeros == "", F.lit("0")).otherwise(no_zeros)).otherwise(F.lit("-1"))
 
 
 def undefined_if_blank(c: Column | str) -> Column:

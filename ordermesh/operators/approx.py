@@ -1,16 +1,10 @@
-"""Approximate aggregates for interactive exploration at full scale.
+"""Aggregates for interactive exploration at full scale.
 
-Distinct counts per day and district use Spark's HyperLogLog++ sketch
-(``approx_count_distinct``), which merges map-side and never shuffles the ids
-themselves; quantiles use the Greenwald-Khanna summary behind
-``percentile_approx``. The relative standard deviation is chosen so the
-promised bound (5%) sits four standard deviations out.
-
-The provider leaderboard promises 2% on each listed provider. A sketch that
-tight holds 2^15 registers per provider and month in every task, more than
-the order ids it would summarise, so the leaderboard counts exactly instead:
-distinct (month, provider, order) triples, then a count, one extra shuffle
-keyed by the order id and therefore free of provider skew.
+Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``. The
+district view and the provider leaderboard promise counts within a few percent
+for every group, small ones included, where a sketch that tight would hold more
+registers than there are ids. They count exactly: distinct (group, order) rows,
+then a count, one extra shuffle keyed by the order id and so free of skew.
 """
 
 from __future__ import annotations
@@ -18,17 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the district view (it promises 5%): 2^13 registers per group.
-DISTRICT_RSD = 0.0125
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY (the view promises n / 100).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_district_distinct_orders(b2c_facts: DataFrame, rsd: float = DISTRICT_RSD) -> DataFrame:
-    """Estimated distinct orders per day and delivery district."""
-    return b2c_facts.groupBy("order_date", "delivery_state_code", "delivery_district").agg(
-        F.approx_count_distinct("network_order_id", rsd).cast("double").alias("approx_orders")
-    )
+def approx_district_distinct_orders(b2c_facts: DataFrame) -> DataFrame:
+    """Distinct orders per day and delivery district (counted exactly, see above)."""
+    group = ("order_date", "delivery_state_code", "delivery_district")
+    orders = b2c_facts.select(*group, "network_order_id").distinct()
+    return orders.groupBy(*group).agg(F.count("network_order_id").cast("double").alias("approx_orders"))
 
 
 def approx_items_quantiles(b2c_facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

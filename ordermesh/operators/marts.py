@@ -73,12 +73,7 @@ LANE_OUTPUT = (
 
 
 def _distinct_pincodes(c: str) -> Column:
-    """Distinct non-NULL pincodes of a group, as a set merged map-side.
-
-    The set is bounded by the pincodes of one lane on one day (at most the
-    pincode sheet), so it stays small even for a group holding most rows, and
-    it saves the extra shuffle an exact distinct count plans.
-    """
+    """Distinct non-NULL pincodes of one order, a handful at most, as a set merged map-side."""
     return F.size(F.collect_set(c))
 
 
@@ -113,16 +108,16 @@ def category_orders(b2c_facts: DataFrame) -> DataFrame:
         F.max("delivery_pincode").alias("pincode"),
         F.sum("total_items").alias("items"),
     )
-    per_geo = per_order.groupBy("order_date", "category", *GEO_SIX).agg(
-        F.count_distinct("network_order_id").alias("orders"),
-        _distinct_pincodes("pincode").alias("pincodes"),
+    # An order is one row here, and a pincode of the lane one row after this, so both are plain counts.
+    per_pincode = per_order.groupBy("order_date", "category", *GEO_SIX, "pincode").agg(
+        F.count("network_order_id").alias("orders"),
         F.sum("items").alias("items"),
         *_locality_counts(districts=False),
     )
-    per_lane = per_geo.groupBy("order_date", "category", *LANE).agg(
+    per_lane = per_pincode.groupBy("order_date", "category", *LANE).agg(
         *_state_names(),
         F.sum("orders").cast("long").alias("total_orders_delivered"),
-        F.sum("pincodes").cast("long").alias("pincode_count"),
+        F.count("pincode").alias("pincode_count"),
         F.sum("items").alias("total_items"),
         F.sum("intrastate_orders").cast("long").alias("intrastate_orders"),
         F.sum("interstate_orders").cast("long").alias("interstate_orders"),
@@ -144,14 +139,19 @@ def category_orders(b2c_facts: DataFrame) -> DataFrame:
 
 
 def subcategory_orders(b2c_facts: DataFrame) -> DataFrame:
-    """Daily retail orders per category label, sub-category and lane, in one aggregation over fact rows."""
+    """Daily retail orders per category label, sub-category and lane, counted over fact rows."""
     facts = b2c_facts.withColumn("category", F.col("consolidated_categories"))
-    agg = facts.groupBy("order_date", "category", "sub_category", *LANE).agg(
+    group = ("order_date", "category", "sub_category", *LANE)
+    # A fact row is one order of its day and sub-category, so orders are counted as rows.
+    per_pincode = facts.groupBy(*group, "delivery_pincode").agg(
+        *_state_names(), F.count("network_order_id").alias("orders"), F.sum("total_items").alias("items"), *_locality_counts()
+    )
+    agg = per_pincode.groupBy(*group).agg(
         *_state_names(),
-        F.count_distinct("network_order_id").alias("total_orders_delivered"),
-        _distinct_pincodes("delivery_pincode").cast("long").alias("pincode_count"),
-        F.sum("total_items").alias("total_items"),
-        *_locality_counts(),
+        F.sum("orders").cast("long").alias("total_orders_delivered"),
+        F.count("delivery_pincode").alias("pincode_count"),
+        F.sum("items").alias("total_items"),
+        *[F.sum(c).cast("long").alias(c) for c in LOCALITY_COLUMNS],
     )
     return agg.select(
         "order_date",
@@ -217,16 +217,16 @@ def logistics_category_orders(logistics_facts: DataFrame) -> DataFrame:
         F.max("delivery_pincode").alias("pincode"),
         F.count_distinct("item_id").alias("items"),
     )
-    per_geo = per_order.groupBy("order_date", "category", *GEO_SIX).agg(
-        F.count_distinct("network_retail_order_id").alias("orders"),
-        _distinct_pincodes("pincode").alias("pincodes"),
+    # An order is one row here, and a pincode of the lane one row after this, so both are plain counts.
+    per_pincode = per_order.groupBy("order_date", "category", *GEO_SIX, "pincode").agg(
+        F.count("network_retail_order_id").alias("orders"),
         F.sum("items").alias("items"),
         *_locality_counts(districts=False),
     )
-    per_lane = per_geo.groupBy("order_date", "category", *LANE).agg(
+    per_lane = per_pincode.groupBy("order_date", "category", *LANE).agg(
         *_state_names(),
         F.sum("orders").cast("long").alias("total_orders_delivered"),
-        F.sum("pincodes").cast("long").alias("pincode_count"),
+        F.count("pincode").alias("pincode_count"),
         F.sum("items").cast("long").alias("total_items"),
         F.sum("intrastate_orders").cast("long").alias("intrastate_orders"),
         F.sum("interstate_orders").cast("long").alias("interstate_orders"),

@@ -329,18 +329,17 @@ def shipment_order_reconciliation(b2c_facts: DataFrame, logistics_facts: DataFra
     per-day results are combined by a union and one aggregation instead of a
     join.
     """
-    retail = b2c_facts.where(F.col("network_order_id").isNotNull()).select(
-        "order_date", F.col("network_order_id").alias("_id")
-    ).distinct()
+    # A day whose rows all lack an order id keeps its row, with no orders.
+    retail = b2c_facts.select("order_date", F.col("network_order_id").alias("_id")).distinct()
     shipped_ids = (
         logistics_facts.where(F.col("network_retail_order_id").isNotNull())
         .select(F.col("network_retail_order_id").alias("_id"))
         .distinct()
         .withColumn("_shipped", F.lit(True))
     )
-    retail_ids = retail.select("_id").distinct().withColumn("_known", F.lit(True))
+    retail_ids = retail.where("_id IS NOT NULL").select("_id").distinct().withColumn("_known", F.lit(True))
     retail_side = retail.join(shipped_ids, "_id", "left").groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("retail_orders"),
+        F.count("_id").alias("retail_orders"),
         F.count_if(F.col("_shipped").isNotNull()).alias("shipped_orders"),
     )
     ships = logistics_facts.select(

@@ -20,7 +20,7 @@ from ordermesh import jobs
 from ordermesh.config import DEFAULT, FACT_TABLES, EtlConfig
 from ordermesh.operators import facts as FX
 from ordermesh.operators.geo import PincodeLookup, sized_broadcast, unique_pincode_rows
-from ordermesh.plans.refresh import FEED_OF_FACT, build_fact, write_fact
+from ordermesh.plans.refresh import FACT_CLUSTER, FEED_OF_FACT, build_fact, write_fact
 from ordermesh.sources import sinks
 
 
@@ -54,7 +54,7 @@ def refresh_missing_days(
         if not days:
             continue
         facts = build_fact(t, table).where(F.col("order_date").isin(days))
-        write_fact(facts, path, table, whole=False)
+        sinks.replace_days(sinks.day_layout(facts, "order_date", *FACT_CLUSTER[table]), path, days)
         counts = (
             spark.read.parquet(path)
             .where(F.col("order_date").isin(days))

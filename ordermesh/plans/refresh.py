@@ -16,11 +16,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordermesh import jobs
+from ordermesh import jobs, schemas
 from ordermesh.config import FACT_TABLES, PROFILES
 from ordermesh.operators import dims as D
 from ordermesh.operators import insights as I
@@ -38,6 +40,9 @@ FEED_OF_FACT = {
     "logistics_facts": "logistics",
 }
 
+# Order days that the nightly run writes and commits together.
+SLICE_DAYS = 366
+
 # Columns each day-partitioned fact is clustered on within a day.
 FACT_CLUSTER = {
     "b2c_order_facts": ("delivery_state_code", "delivery_district", "consolidated_categories", "sub_category"),
@@ -84,62 +89,49 @@ def publish_facts(t: jobs.Tables, out: str) -> dict[str, str]:
 
 
 class FactStore:
-    """Written fact tables, read back with their built schemas."""
+    """Written fact tables, read back with their declared schemas; no feed is touched."""
 
-    def __init__(self, spark: SparkSession, t: jobs.Tables, paths: dict[str, str]):
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
         self.spark = spark
-        self.t = t
         self.paths = paths
 
     def read(self, table: str) -> DataFrame:
-        like = build_fact(self.t, table)
-        return sinks.read_table(self.spark, self.paths[table], like=like)
+        schema = T.StructType.fromDDL(schemas.FACTS[table])
+        return self.spark.read.schema(schema).parquet(self.paths[table]).select(*schema.names)
 
 
 # ------------------------------------------------------------------ marts
 
 
-def build_marts(store: FactStore, t: jobs.Tables, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Marts, dimensions and insights of a profile, from written facts."""
-    b2c = store.read("b2c_order_facts")
-    b2b = store.read("b2b_order_facts")
-    voucher = store.read("voucher_order_facts")
-    logistics = store.read("logistics_facts")
-    district = M.district_orders(b2c)
-    b2b_d = M.b2b_district_orders(b2b)
-    voucher_d = M.voucher_district_orders(voucher)
-    logistics_d = M.logistics_district_orders(logistics)
-    logistics_p = D.logistics_providers(logistics)
-    builders = {
-        "district_orders": lambda: district,
-        "b2b_district_orders": lambda: b2b_d,
-        "voucher_district_orders": lambda: voucher_d,
-        "logistics_district_orders": lambda: logistics_d,
-        "monthly_district_orders": lambda: M.monthly_district_orders(district, b2b_d, voucher_d, logistics_d),
-        "dim_dates": lambda: D.dim_dates(b2c),
-        "b2b_dim_dates": lambda: D.dim_dates(b2b),
+def build_mart(name: str, store: FactStore, t: jobs.Tables, mart: Callable[[str], DataFrame]) -> DataFrame:
+    """One mart, dimension or insight, from written facts and from the marts that ``mart`` gives by name."""
+    b2c = lambda: store.read("b2c_order_facts")
+    logistics = lambda: store.read("logistics_facts")
+    periods = lambda: I.Periods.of(b2c().select("order_date"))
+
+    def growth(build, empty, daily: DataFrame) -> DataFrame:
+        found = periods()
+        return build(daily, found) if found else empty(daily)
+
+    return {
+        "district_orders": lambda: M.district_orders(b2c()),
+        "b2b_district_orders": lambda: M.b2b_district_orders(store.read("b2b_order_facts")),
+        "voucher_district_orders": lambda: M.voucher_district_orders(store.read("voucher_order_facts")),
+        "logistics_district_orders": lambda: M.logistics_district_orders(logistics()),
+        "monthly_district_orders": lambda: M.monthly_district_orders(*map(mart, ("district_orders", "b2b_district_orders", "voucher_district_orders", "logistics_district_orders"))),
+        "dim_dates": lambda: D.dim_dates(b2c()),
+        "b2b_dim_dates": lambda: D.dim_dates(store.read("b2b_order_facts")),
         "dim_districts": lambda: D.dim_districts(t.sheet),
-        "logistics_providers": lambda: logistics_p,
-        "logistics_monthly_providers": lambda: D.logistics_monthly_providers(logistics_p),
-        "category_orders": lambda: M.category_orders(b2c),
-        "subcategory_orders": lambda: M.subcategory_orders(b2c),
-        "logistics_category_orders": lambda: M.logistics_category_orders(logistics),
-        "dim_categories": lambda: D.dim_categories(b2c),
-    }
-    out = {n: builders[n]() for n in names if n in builders}
-    if {"district_growth", "subcategory_growth"} & set(names):
-        periods = I.Periods.of(b2c.select("order_date"))
-        if "district_growth" in names:
-            out["district_growth"] = (
-                I.district_growth(district, periods) if periods else _empty_growth(district)
-            )
-        if "subcategory_growth" in names:
-            sub = out["subcategory_orders"] if "subcategory_orders" in out else M.subcategory_orders(b2c)
-            out["subcategory_growth"] = I.subcategory_growth(sub, periods) if periods else _empty_sub_growth(sub)
-    if "seller_concentration" in names:
-        anchor = b2c.agg(F.max("order_date")).first()[0]
-        out["seller_concentration"] = I.seller_concentration(b2c, anchor, t.cfg)
-    return out
+        "logistics_providers": lambda: D.logistics_providers(logistics()),
+        "logistics_monthly_providers": lambda: D.logistics_monthly_providers(mart("logistics_providers")),
+        "category_orders": lambda: M.category_orders(b2c()),
+        "subcategory_orders": lambda: M.subcategory_orders(b2c()),
+        "logistics_category_orders": lambda: M.logistics_category_orders(logistics()),
+        "dim_categories": lambda: D.dim_categories(b2c()),
+        "district_growth": lambda: growth(I.district_growth, _empty_growth, mart("district_orders")),
+        "subcategory_growth": lambda: growth(I.subcategory_growth, _empty_sub_growth, mart("subcategory_orders")),
+        "seller_concentration": lambda: I.seller_concentration(b2c(), b2c().agg(F.max("order_date")).first()[0], t.cfg),
+    }[name]()
 
 
 def _empty_growth(district: DataFrame) -> DataFrame:
@@ -162,21 +154,35 @@ MART_ORDER = {
 }
 
 
-def publish_marts(store: FactStore, t: jobs.Tables, names: tuple[str, ...], out: str) -> list[tuple[str, int]]:
+def publish_marts(
+    store: FactStore, t: jobs.Tables, names: tuple[str, ...], out: str, ready: frozenset[str] = frozenset(), record: Callable[[str, int], None] | None = None
+) -> list[tuple[str, int]]:
     """Replace every named mart under ``out``; return (table, rows) in publishing order.
 
-    Daily marts are written range-partitioned and sorted by day and their
-    main lookup column, NULLs last, so a dashboard's date-range read skips
-    whole files by their statistics.
+    Daily marts come first, and what is built on them reads them back, as it
+    does marts in ``ready``, which this run has published before. They are
+    rebalanced on the day and sorted by day and their main lookup column, NULLs
+    last, so a dashboard's date-range read skips whole files by their
+    statistics. ``record`` hears of each mart once it is written.
     """
     spark = store.spark
     counts = []
-    for name, df in build_marts(store, t, names).items():
+    published = set(ready)
+
+    def mart(name: str) -> DataFrame:
+        return sinks.read_table(spark, os.path.join(out, name)) if name in published else build_mart(name, store, t, mart)
+
+    known = [n for n in names if n not in ("seller_catalogue", "monthly_providers", "pincode_dim_load")]
+    for name in sorted(known, key=lambda n: n not in MART_ORDER and n != "logistics_providers"):
+        df = build_mart(name, store, t, mart)
         path = os.path.join(out, name)
         if name in MART_ORDER:
             df = sinks.day_layout(df, "order_date", *MART_ORDER[name])
         sinks.publish(df, path)
+        published.add(name)
         counts.append((name, sinks.read_table(spark, path).count()))
+        if record:
+            record(*counts[-1])
     return counts
 
 
@@ -211,28 +217,29 @@ def refresh_catalogue(t: jobs.Tables, out: str) -> list[tuple[str, int]]:
 # ------------------------------------------------------------------ the nightly run
 
 
-def write_fact_days(t: jobs.Tables, table: str, path: str, journal: Journal) -> int:
-    """Write every day of a fact not yet in the journal, then journal them; return the table's rows.
+def write_fact_days(t: jobs.Tables, table: str, path: str, journal: Journal, slice_days: int = SLICE_DAYS) -> int:
+    """Write every day of a fact that this run has not committed, some days at a time; return the table's rows.
 
-    Days are replaced by dynamic partition overwrite, so a day folder left
-    half-written by an interrupted run is replaced whole. Journalled days are
-    never rebuilt.
+    A slice is journalled as soon as it is written, so an interruption costs one
+    slice at most. Each of its days is replaced whole. Days that the feed no
+    longer holds are cleared at the end.
     """
-    # One row per committed calendar day: bounded by the length of the history, so always broadcast.
-    done = F.broadcast(journal.done_days(table))
-    todo = build_fact(t, table).join(done, "order_date", "left_anti")
-    write_fact(todo, path, table, whole=False)
-    written = sinks.read_table(t.spark, path).select(F.col("order_date").cast("date").alias("order_date"))
-    new_days = written.join(done, "order_date", "left_anti").groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
-    journal.record_days(table, new_days)
+    feed = t.feed(FEED_OF_FACT[table], t.cfg.start_date)
+    days = sorted(r[0] for r in feed.select("order_date").distinct().collect())  # one entry per calendar day
+    todo = [d for d in days if d not in journal.done_days(table)]
+    for at in range(0, len(todo), slice_days):
+        some = todo[at : at + slice_days]
+        facts = build_fact(t, table, some[0], some[-1]).where(F.col("order_date").isin(some))
+        sinks.replace_days(sinks.day_layout(facts, "order_date", *FACT_CLUSTER[table]), path, some)
+        written = t.spark.read.parquet(path).select(F.col("order_date").cast("date").alias("order_date")).where(F.col("order_date").isin(some))
+        counts = written.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
+        every = t.spark.createDataFrame([(d,) for d in some], "order_date date")
+        journal.record_days(table, every.join(F.broadcast(counts), "order_date", "left").fillna(0, ["rows"]))  # at most slice_days rows
+    if journal.run:  # an earlier run may have left days that the feed no longer holds
+        sinks.clear_partitions(t.spark, path, sorted(sinks.days_held(t.spark, path) - set(days)))
     return journal.day_rows(table)
 
 
-def read_committed(spark: SparkSession, path: str, journal: Journal, table: str) -> DataFrame:
-    """A fact table restricted to the days its run has committed."""
-    return sinks.read_table(spark, path).join(journal.done_days(table), "order_date", "left_semi")
-
-
 def _once(journal: Journal, unit: str, produce) -> tuple[str, int]:
     rows = journal.table_rows(unit)
     if rows is None:
@@ -261,9 +268,9 @@ def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date
 
     Raises :class:`ordermesh.operators.quality.StaleFeedError` before any
     write when a feed has no rows in the checked month. Completed fact days
-    and tables are journalled in ``out``; running again into the same folder
-    (after an interruption, or after completion) skips them, so a restarted
-    run ends with exactly the tables an uninterrupted run writes.
+    and tables are journalled in ``out``. After an interruption, running again
+    into the same folder skips them; after a finished run, it replaces every
+    table with what the feeds hold now.
     """
     Q.require_fresh(jobs.freshness_of(t, as_of or dt.date.today()))
     journal = Journal(t.spark, out)
@@ -276,18 +283,18 @@ def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date
             if journal.table_rows(unit) is None:
                 journal.record_table(unit, rows)
     counts += [(u, journal.table_rows(u)) for u in ("seller_catalogue", "monthly_providers")]
-    store = FactStore(t.spark, t, paths)
-    pending = tuple(n for n in PROFILES[profile].marts if journal.table_rows(n) is None)
-    for name, rows in publish_marts(store, t, pending, out):
-        journal.record_table(name, rows)
-    counts += [(n, journal.table_rows(n)) for n in PROFILES[profile].marts]
+    marts = PROFILES[profile].marts
+    pending = tuple(n for n in marts if journal.table_rows(n) is None)
+    publish_marts(FactStore(t.spark, paths), t, pending, out, frozenset(marts) - set(pending), journal.record_table)
+    counts += [(n, journal.table_rows(n)) for n in marts]
+    journal.finish()
     return counts
 
 
 def rebuild_marts(t: jobs.Tables, facts_root: str, out: str, profile: str = "prod") -> list[tuple[str, int]]:
     """Rebuild and publish the marts of ``profile`` from facts already written under ``facts_root``."""
     paths = {name: os.path.join(facts_root, name) for name in FACT_TABLES}
-    store = FactStore(t.spark, t, paths)
+    store = FactStore(t.spark, paths)
     return publish_marts(store, t, PROFILES[profile].marts, out)
 
 
@@ -340,11 +347,11 @@ def stage_feeds(t: jobs.Tables, out: str) -> dict[str, str]:
     return paths
 
 
-def staged_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows per (feed, day) read back from staged folders, skipping unreadable or empty files."""
+def staged_counts(spark: SparkSession, paths: dict[str, str], ignore_corrupt: bool = False) -> DataFrame:
+    """Rows per (feed, day) read back from staged folders; ``ignore_corrupt`` skips unreadable files instead of failing."""
     parts = []
     for feed, path in paths.items():
-        staged = spark.read.option("ignoreCorruptFiles", "true").parquet(path)
+        staged = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower()).parquet(path)
         parts.append(
             staged.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "*")
         )
@@ -357,7 +364,7 @@ def staged_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def stage_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Stage every feed by day and report the rows each feed and day received."""
     t = jobs.Tables(spark, root)
-    return staged_counts(spark, stage_feeds(t, sinks.run_folder(spark, "stage_raw_feeds")))
+    return staged_counts(spark, stage_feeds(t, sinks.run_folder(spark, "stage_raw_feeds")), ignore_corrupt=True)
 
 
 def load_manifest(spark: SparkSession, root: str, version: str = "unversioned") -> DataFrame:
@@ -372,12 +379,13 @@ def load_manifest(spark: SparkSession, root: str, version: str = "unversioned")
 
 
 def b2c_order_facts_range(
-    spark: SparkSession, root: str, from_day: dt.date | None = None, to_day: dt.date | None = None
+    spark: SparkSession, root: str, from_day: dt.date | None = None, to_day: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
     """Retail facts of ``[from_day, to_day]`` only, written by replacing just those days.
 
     Without a range, the last 28 days up to the latest retail order day are
     rebuilt. Lines outside the range are read only as far as their day.
+    ``target`` is the fact table to write into, by default a new one.
     """
     t = jobs.Tables(spark, root)
     if to_day is None:
@@ -385,9 +393,10 @@ def b2c_order_facts_range(
     if from_day is None:
         from_day = to_day - dt.timedelta(days=27)
     facts = t.b2c_facts(from_day, to_day)
-    path = os.path.join(sinks.run_folder(spark, "b2c_order_facts_range"), "b2c_order_facts")
-    write_fact(facts, path, "b2c_order_facts", whole=False)
-    return sinks.read_table(spark, path, like=facts)
+    path = target or os.path.join(sinks.run_folder(spark, "b2c_order_facts_range"), "b2c_order_facts")
+    days = [from_day + dt.timedelta(days=k) for k in range((to_day - from_day).days + 1)]
+    sinks.replace_days(sinks.day_layout(facts, "order_date", *FACT_CLUSTER["b2c_order_facts"]), path, days)
+    return sinks.read_table(spark, path, like=facts).where(F.col("order_date").between(from_day, to_day))
 
 
 def write_clustered_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -409,18 +418,21 @@ def summary_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed
 
 
-def data_quality_history(spark: SparkSession, root: str) -> DataFrame:
-    """The quality counters, written as a history partitioned by order day."""
+def data_quality_history(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """The quality counters of every order day, put into ``history`` (by default a new one); days it lacks stay there."""
     hist = jobs.data_quality_history(spark, root)
-    path = os.path.join(sinks.run_folder(spark, "data_quality"), "history")
+    path = history or os.path.join(sinks.run_folder(spark, "data_quality"), "history")
     sinks.replace_partitions(hist, path, "ord_date")
     return sinks.read_table(spark, path, like=hist)
 
 
-def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | None = None) -> DataFrame:
-    """One day's counters, appended to the history by replacing that day's partition."""
+def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | None = None, history: str | None = None) -> DataFrame:
+    """One day's counters, put into ``history`` (by default a new one) in place of an earlier report of that day.
+
+    Returns the whole history, one report per day.
+    """
     report = jobs.data_quality_report(spark, root, report_day)
-    history = os.path.join(sinks.run_folder(spark, "data_quality"), "history")
+    history = history or os.path.join(sinks.run_folder(spark, "data_quality"), "history")
     sinks.replace_partitions(report, history, "ord_date")
     return sinks.read_table(spark, history, like=report)
 

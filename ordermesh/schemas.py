@@ -121,3 +121,19 @@ GEO_SELLER = ("seller_district", "seller_state", "seller_state_code")
 GEO_SIX = GEO_DELIVERY + GEO_SELLER
 # A lane keys on district names and state codes; state names ride along.
 LANE = ("delivery_district", "delivery_state_code", "seller_district", "seller_state_code")
+
+_DELIVERY = "delivery_district string, delivery_state string, delivery_state_code string"
+_SELLER = "seller_district string, seller_state string, seller_state_code string"
+
+#: Columns of the written facts.
+FACTS = {
+    "b2c_order_facts": "order_date date, network_order_id string, sub_category string, seller_np string, total_items double, domain string, provider_key string, "
+    f"order_status string, seller_pincode string, delivery_pincode string, consolidated_categories string, multi_category_flag int, {_DELIVERY}, {_SELLER}",
+    "b2b_order_facts": "order_date date, network_order_id string, seller_np string, total_items double, domain string, provider_key string, order_status string, "
+    f"delivery_pincode string, {_DELIVERY}",
+    "voucher_order_facts": f"order_date date, network_order_id string, total_items double, domain string, provider_key string, order_status string, delivery_pincode string, {_DELIVERY}",
+    "logistics_facts": "order_date date, bap_id string, bpp_id string, provider_id string, order_id string, transaction_id string, item_id string, fulfillment_status string, "
+    "domain string, f_agent_assigned_at_date timestamp_ntz, latest_order_status string, network_retail_order_id string, shipment_type string, pick_up_pincode string, "
+    "delivery_pincode string, network_retail_order_category string, on_confirm_sync_response string, on_confirm_error_code string, on_confirm_error_message string, "
+    f"{_DELIVERY}, {_SELLER}",
+}

@@ -70,15 +70,15 @@ def read_feed(
 
 
 def read_staged_feed(
-    spark: SparkSession, path: str, feed: str, start: dt.date | None = None, end: dt.date | None = None
+    spark: SparkSession, path: str, feed: str, start: dt.date | None = None, end: dt.date | None = None, ignore_corrupt: bool = False
 ) -> DataFrame:
     """A feed's staged copy (raw rows in ``order_date=`` folders), limited to ``[start, end]``.
 
     The bounds are partition filters: folders outside them are never opened.
-    Unreadable or empty files are skipped.
+    An unreadable file fails the read unless ``ignore_corrupt`` asks to skip it.
     """
     schema = T.StructType(schemas.RAW_TABLES[schemas.FEED_TABLES[feed]].fields + [T.StructField("order_date", T.DateType())])
-    df = spark.read.option("ignoreCorruptFiles", "true").schema(schema).parquet(path)
+    df = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower()).schema(schema).parquet(path)
     if start is not None:
         df = df.where(F.col("order_date") >= F.lit(start))
     if end is not None:

@@ -12,10 +12,14 @@ and a busy day is still split over several tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,8 @@ from pyspark.sql import functions as F
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When no folder is configured (a local
-    run), a fresh temporary folder is created and registered as the session's
+    Read from ``spark.checkpoint.dir``, which a cluster has to set. When a local
+    run configures no folder, a fresh temporary folder is created and registered as the session's
     checkpoint folder, so every later call agrees on it.
     """
     context = spark.sparkContext
@@ -34,6 +38,8 @@ def work_root(spark: SparkSession) -> str:
             # Named in the session after the context started: register it so checkpoints work.
             context.setCheckpointDir(configured)
         return configured
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="ordermesh-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -78,6 +84,39 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "order_date
     )
 
 
+def _files(spark: SparkSession, path: str) -> set[str]:
+    try:
+        return set(spark.read.parquet(path).inputFiles())
+    except AnalysisException:
+        return set()
+
+
+def days_held(spark: SparkSession, path: str, partition_by: str = "order_date") -> set[dt.date]:
+    """Days that a day-partitioned table has files for."""
+    return {dt.date.fromisoformat(m[1]) for f in _files(spark, path) if (m := re.search(rf"/{partition_by}=(\d{{4}}-\d\d-\d\d)/", f))}
+
+
+def replace_days(df: DataFrame, path: str, days: Iterable[dt.date], partition_by: str = "order_date") -> None:
+    """Write ``df``, which holds rows of ``days`` only, so that each of these days has exactly its rows, or none."""
+    spark = df.sparkSession
+    before = _files(spark, path)
+    replace_partitions(df, path, partition_by)
+    kept = {f.rsplit("/", 2)[-2] for f in before & _files(spark, path)} if before else set()
+    clear_partitions(spark, path, [d for d in days if f"{partition_by}={d}" in kept], partition_by)
+
+
+def clear_partitions(spark: SparkSession, path: str, days: list, partition_by: str = "order_date") -> None:
+    """Leave the given day partitions of a table without rows.
+
+    A partition overwrite touches only partitions it has rows for, so a day that
+    lost its last row is overwritten with an empty file of its own.
+    """
+    if days:
+        schema = spark.read.parquet(path).drop(partition_by).schema
+        for day in days:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={day}"))
+
+
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None, ignore_corrupt: bool = False) -> DataFrame:
     """Read a written table, with the columns (order and types) of ``like`` when given."""
     reader = spark.read

@@ -10,11 +10,12 @@ from compare import duck_rows
 from ordermesh import jobs
 from ordermesh.config import FACT_TABLES
 from ordermesh.operators import facts as FX
+from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
 from ordermesh.operators import sql
 from ordermesh.plans import incremental, refresh
 from ordermesh.plans.journal import Journal
-from ordermesh.sources import sinks
+from ordermesh.sources import feeds, sinks
 from ordermesh.streaming import streams
 
 
@@ -205,3 +206,72 @@ def test_nightly_run_reports_ambiguous_pincodes(spark, sf001, tmp_path):
     expected = jobs.enrichment_guard(spark, sf001)
     assert report.count() == expected.count() > 0
     _same(report.select(*expected.columns), expected)
+
+
+def test_rerun_over_a_changed_feed_replaces_everything(spark, sf0001, tmp_path):
+    """Made-up change: the last retail days are gone from the feed at the second run."""
+    folder, out = str(tmp_path / "feeds"), str(tmp_path / "published")
+    names = ("b2c_order_lines", "b2b_order_lines", "voucher_order_lines", "shipment_updates", "catalogue_listings", "pincode_areas")
+    as_of = jobs.data_anchored_as_of(jobs.Tables(spark, sf0001))
+    for name in names:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    refresh.nightly_run(jobs.Tables(spark, folder), out, "stage", as_of)
+    spark.read.parquet(f"{sf0001}/b2c_order_lines.parquet").where("created_at < '2024-07-20'").write.mode("overwrite").parquet(f"{folder}/b2c_order_lines.parquet")
+    t = jobs.Tables(spark, folder)
+    counts = dict(refresh.nightly_run(t, out, "stage", as_of))
+    facts = t.b2c_facts()
+    assert counts["b2c_order_facts"] == facts.count()
+    _same(sinks.read_table(spark, f"{out}/b2c_order_facts", like=facts), facts)
+    mart = M.district_orders(facts)
+    _same(sinks.read_table(spark, f"{out}/district_orders", like=mart), mart)
+
+
+def test_run_commits_slices_of_days(spark, sf0001, tmp_path, monkeypatch):
+    t, path, calls = jobs.Tables(spark, sf0001), str(tmp_path / "b2b_order_facts"), []
+    real = sinks.replace_days
+
+    def failing(df, target, days, *rest):
+        calls.append(list(days))
+        if len(calls) == 2:
+            raise RuntimeError("made-up interruption between two slices")
+        real(df, target, days, *rest)
+
+    monkeypatch.setattr(sinks, "replace_days", failing)
+    with pytest.raises(RuntimeError):
+        refresh.write_fact_days(t, "b2b_order_facts", path, Journal(spark, str(tmp_path)), slice_days=20)
+    assert refresh.write_fact_days(t, "b2b_order_facts", path, Journal(spark, str(tmp_path)), slice_days=400) == t.b2b_facts().count()
+    assert not set(calls[0]) & set(calls[2])
+
+
+def test_day_without_facts_is_cleared(spark, sf0001, tmp_path):
+    t, path = jobs.Tables(spark, sf0001), str(tmp_path / "facts")
+    facts = t.b2c_facts()
+    day = facts.agg(F.max("order_date")).first()[0]
+    refresh.write_fact(facts, path, "b2c_order_facts")
+    sinks.replace_days(facts.limit(0), path, [day])
+    assert spark.read.parquet(path).where(F.col("order_date") == day).count() == 0
+    assert spark.read.parquet(path).count() == facts.where(F.col("order_date") != day).count()
+
+
+def test_quality_history_accumulates(spark, sf0001, tmp_path):
+    history = str(tmp_path / "history")
+    days = [dt.date(2024, 7, 1), dt.date(2024, 7, 2), dt.date(2024, 7, 1)]
+    sizes = [refresh.data_quality_report(spark, sf0001, d, history).count() for d in days]
+    assert sizes[1] > sizes[0] > 0 and sizes[2] == sizes[1]
+
+
+def test_damaged_staged_file_fails_unless_skipped(spark, sf0001, tmp_path):
+    """The damaged file is made up for the test."""
+    t = jobs.Tables(spark, sf0001)
+    paths = refresh.stage_feeds(t, str(tmp_path))
+    day = next((tmp_path / "b2b").glob("order_date=*"))
+    (day / "part-damaged.parquet").write_bytes(b"not a parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.Tables(spark, sf0001, staged=paths).feed("b2b").count()
+    assert feeds.read_staged_feed(spark, paths["b2b"], "b2b", ignore_corrupt=True).count() > 0
+
+
+def test_marts_need_no_feed(spark, sf0001, tmp_path):
+    refresh.publish_facts(jobs.Tables(spark, sf0001), str(tmp_path / "facts"))
+    spark.read.parquet(f"{sf0001}/pincode_areas.parquet").write.parquet(str(tmp_path / "sheet" / "pincode_areas.parquet"))
+    assert refresh.marts_only_refresh(spark, str(tmp_path / "sheet"), str(tmp_path / "facts")).count() > 5
