@@ -10,7 +10,7 @@ import pytest
 from ordermesh.llm import counts, credentials, graphs, languages, leaks, lines, pages, personal, pieces, similar, vectors
 from ordermesh.llm.tagger import Tagger
 
-ODD = [(None, "a b c d e f g"), (901, None), (902, ""), (903, " \n\t "), (904, "x" * 70_000), (905, "é ▁  漢字 \u0000 end")]
+ODD = [(None, "a b c d e f g"), (901, None), (902, ""), (903, " \n\t "), (904, "xy z " * 15_000), (905, "é ▁  漢字 \u0000 end")]
 DOCS = "doc_id bigint, text string, lang string, source string, row string, value string"
 
 
