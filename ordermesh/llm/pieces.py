@@ -1,16 +1,16 @@
 """SentencePiece encoding and decoding with a max-plus scan over long texts.
 
-A vocabulary's pieces have scores, and a text's encoding is the segmentation
-with the highest total. Taking sums for products and maxima for sums, the best
-scores from one position to another form transfer matrices that compose
-associatively. So a giant document is split into chunks that are read
-independently: each gives the matrix from "characters at its start already
-taken by a piece of the chunk before" to "characters taken from the chunk
-after". Composing the matrices fixes the state at every boundary, and each chunk
-is then traced back on its own. No piece runs over the start of a word, so most
-of a chunk adds the same score to every entry of its matrix.
-
-Any of several equally good segmentations may be returned, always the same one.
+Texts get the ids that the model's own merges give. No piece runs over the start
+of a word, so words are encoded one by one and remembered.
+
+A giant document is split into chunks that are read independently. A sequence of
+tokens is what the merges give exactly if they leave every two neighbours apart;
+such a step scores 0, any other minus infinity. Taking sums for products and
+maxima for sums, each chunk is a transfer matrix from the tokens that can lie
+across its start to those that can lie across its end. Composing the matrices,
+which is associative, leaves one token at every boundary, and each chunk is then
+traced back on its own.
+
 Byte pieces spell characters that no piece covers, and a literal U+2581, which
 otherwise stands for a space; so decoding gives back every text exactly.
 """
@@ -18,14 +18,17 @@ otherwise stands for a space; so decoding gives back every text exactly.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from ordermesh.llm import texts
 from ordermesh.llm.texts import Ragged
@@ -34,19 +37,17 @@ from ordermesh.sources import sinks
 MODEL = "piece_bpe_32k.model"
 #: Characters of a chunk, and of the longest text that is encoded in one.
 CHUNK, WHOLE = 1 << 15, 1 << 16
-#: Characters whose distinct words are encoded together.
-GROUP_CHARS = 1 << 20
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
-
-SPACE, LITERAL = 0x2581, 0x110000
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Characters of words, and pairs of neighbours, that a task remembers before it starts afresh.
+REMEMBERED_CHARS, REMEMBERED_PAIRS = 10_000_000, 1_000_000
+
+_WORD = re.compile(r" *+[^ ]++| ++")
 _NEVER = -np.inf
 
 
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def read_model(path: str | None = None) -> bytes:
+    """The model file at ``path``, by default the one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
+        return f.read()
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -55,100 +56,48 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-class Hashes:
-    """Hash of any stretch of a code point array in one step."""
-
-    def __init__(self, points: np.ndarray) -> None:
-        up, down = np.full(len(points) + 1, _BASE), np.full(len(points) + 1, _INVERSE)
-        up[0] = down[0] = 1
-        self.down = np.multiply.accumulate(down)
-        self.sums = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum((points.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(up)[:-1], out=self.sums[1:])
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return texts.mixed((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-
-
-@dataclass
-class Words:
-    """Ids of the words a task has segmented so far, by sorted hash."""
-
-    hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    starts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
-
-    def missing(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of the hashes that are not here."""
-        if not len(self.hashes):
-            return np.arange(len(hashes))
-        return np.flatnonzero(self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes)
-
-    def add(self, hashes: np.ndarray, ids: Ragged) -> None:
-        """Take in new words, given in the order of their hashes."""
-        at = np.searchsorted(self.hashes, hashes)
-        self.starts = np.insert(self.starts, at, ids.offsets[:-1] + len(self.ids))
-        self.counts = np.insert(self.counts, at, np.diff(ids.offsets))
-        self.hashes = np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, ids.values])
-
-
-@dataclass
-class Vocabulary:
-    """Pieces by sorted hash, what each id spells in UTF-8 (spaces as spaces), and the ids of the 256 bytes."""
-
-    hashes: np.ndarray
-    ids: np.ndarray
-    scores: np.ndarray
-    near: np.ndarray
-    longest: int
-    unknown: float
-    spelled: Ragged
-    byte_ids: np.ndarray
-    seen: Words = field(default_factory=lambda: Words())
-
-    @classmethod
-    def read(cls, path: str | None = None) -> Vocabulary:
-        """The model file at ``path``, by default the one in the folder that TOKENIZER_DIR names."""
-        from sentencepiece import sentencepiece_model_pb2 as format
-
-        model = format.ModelProto()
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
-            model.ParseFromString(f.read())
-        rules = model.normalizer_spec
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix or not model.trainer_spec.byte_fallback:
+class Encoder:
+    """A model's merges, with the words and neighbours seen so far. Runs of ids are bytes of 32-bit integers."""
+
+    def __init__(self, model: bytes) -> None:
+        read = model_format.ModelProto.FromString(model)
+        rules, kind = read.normalizer_spec, model_format.ModelProto.SentencePiece
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix or not read.trainer_spec.byte_fallback:
             raise ValueError("the model rewrites texts, so they could not be decoded exactly")
-        kind = format.ModelProto.SentencePiece
-        return cls.of([(p.piece, p.score, {kind.NORMAL: "piece", kind.USER_DEFINED: "piece", kind.BYTE: "byte"}.get(p.type, "")) for p in model.pieces])
-
-    @classmethod
-    def of(cls, pieces: list[tuple[str, float, str]]) -> Vocabulary:
-        """From (piece, score, "piece" or "byte" or "") by id."""
-        usable = [i for i, (p, _, kind) in enumerate(pieces) if kind == "piece" and p and "▁" not in p.lstrip("▁")]
-        hashes = np.concatenate([Hashes(_points(pieces[i][0])).of(np.array([0]), np.array([len(pieces[i][0])])) for i in usable])
-        order = np.argsort(hashes)
-        scores = np.array([pieces[i][1] for i in usable], float)
-        near = np.zeros(1 << 20, bool)
-        near[hashes >> np.uint64(44)] = True
-        byte_ids = np.zeros(256, np.int32)
-        spelled = []
-        for i, (p, _, kind) in enumerate(pieces):
-            if kind == "byte":
-                byte_ids[int(p[1:-1], 16)] = i
-            spelled.append(bytes([int(p[1:-1], 16)]) if kind == "byte" else p.replace("▁", " ").encode() if kind else b"")
-        return cls(
-            hashes[order], np.array(usable, np.int32)[order], scores[order], near, max(len(pieces[i][0]) for i in usable), float(scores.min() - 10),
-            Ragged(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])), byte_ids,
-        )
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Index of each stretch's piece, -1 where it is none."""
-        out = np.full(len(hashes), -1)
-        maybe = np.flatnonzero(self.near[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        hit = self.hashes[at] == hashes[maybe]
-        out[maybe[hit]] = at[hit]
-        return out
+        rules.add_dummy_prefix = False  # words bring their own space
+        self.merges = sentencepiece.SentencePieceProcessor(model_proto=read.SerializeToString())
+        self.pieces = {p.piece.replace("▁", " ") for p in read.pieces if p.type in (kind.NORMAL, kind.USER_DEFINED)}
+        if any(" " in p.lstrip(" ") for p in self.pieces):
+            raise ValueError("the model has pieces that run over the start of a word")
+        self.longest = max(map(len, self.pieces))
+        spelled = [bytes([int(p.piece[1:-1], 16)]) if p.type == kind.BYTE else p.piece.replace("▁", " ").encode() if p.type in (kind.NORMAL, kind.USER_DEFINED) else b"" for p in read.pieces]
+        self.spelled = Ragged(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)]))
+        self.literal = np.array([self.merges.piece_to_id(f"<0x{b:02X}>") for b in "▁".encode()], np.int32).tobytes()
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def ids(self, word: str) -> bytes:
+        """Ids of one word or part of a word."""
+        if word not in self.known:
+            parts = (np.array(self.merges.encode(part), np.int32).tobytes() for part in word.split("▁"))
+            self.known[word] = self.literal.join(parts)
+            self.known_chars += len(word)
+        return self.known[word]
+
+    def words(self, text: str) -> bytes:
+        """Ids of a text that begins with a word."""
+        if self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars = {}, 0
+        words = _WORD.findall(text)
+        for word in set(words).difference(self.known):
+            self.ids(word)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def encode(self, values: list[str]) -> Ragged:
+        """Ids of each text; an empty text has none."""
+        found = [self.words(f" {v}") if v else b"" for v in values]
+        return Ragged(np.frombuffer(b"".join(found), np.int32), np.cumsum([0, *(len(f) // 4 for f in found)]))
 
     def decode(self, ids: Ragged) -> Ragged:
         """The UTF-8 bytes that each run of ids spells, with the leading space of the encoding."""
@@ -156,177 +105,113 @@ class Vocabulary:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return Ragged(self.spelled.values[_spread(self.spelled.offsets[ids.values], lengths)], ends[ids.offsets])
 
-
-class Lanes:
-    """Best segmentations of many stretches of one code point array, computed side by side.
-
-    Lane i covers points[starts[i]:ends[i]]; a piece has to start before
-    ``limits[i]``, so the places from there on can only end a path.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, points: np.ndarray, hashes: Hashes, starts: np.ndarray, ends: np.ndarray, limits: np.ndarray | None = None) -> None:
-        self.vocabulary, self.points, self.starts = vocabulary, points, starts
-        limits = ends if limits is None else limits
-        lengths = ends - starts
-        self.offsets = np.concatenate([[0], np.cumsum(lengths + 1)])[:-1]
-        size = int((lengths + 1).sum())
-        self.best, self.back, self.piece = np.full(size, _NEVER), np.zeros(size, np.int32), np.full(size, -1)
-        self.best[self.offsets] = 0
-        order = np.argsort(-lengths, kind="stable")
-        falling = lengths[order]
-        for end in range(1, int(lengths.max(initial=0)) + 1):
-            lanes = order[: np.searchsorted(-falling, -end, side="right")]
-            stop = starts[lanes] + end
-            place = self.offsets[lanes] + end
-            for length in range(1, min(vocabulary.longest, end) + 1):
-                before = self.best[place - length]
-                open_ = np.flatnonzero((before > _NEVER) & (stop - length < limits[lanes]))
-                if not len(open_):
-                    continue
-                piece = vocabulary.find(hashes.of(stop[open_] - length, stop[open_]))
-                value = np.where(piece >= 0, vocabulary.scores[piece], vocabulary.unknown if length == 1 else _NEVER) + before[open_]
-                better = value > self.best[place[open_]]
-                at = place[open_[better]]
-                self.best[at], self.back[at], self.piece[at] = value[better], length, piece[better]
-
-    def trace(self, stops: np.ndarray) -> Ragged:
-        """Ids along the best path of every lane to ``stops[i]`` characters after its start."""
-        lane, at = np.arange(len(stops)), stops.copy()
-        steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        while len(lane := lane[at[lane] > 0]):
-            place = self.offsets[lane] + at[lane]
-            at[lane] -= self.back[place]
-            steps.append((lane, at[lane], self.piece[place]))
-        if not steps:
-            return Ragged(np.zeros(0, np.int32), np.zeros(len(stops) + 1, np.int64))
-        lane, at, piece = (np.concatenate(x) for x in zip(*steps, strict=True))
-        order = np.lexsort((at, lane))
-        lane, at, piece = lane[order], at[order], piece[order]
-        ids = self.vocabulary.ids[piece]
-        counts = np.ones(len(ids), np.int64)
-        unknown = np.flatnonzero(piece < 0)
-        if len(unknown):  # spelled byte by byte
-            points = self.points[self.starts[lane[unknown]] + at[unknown]]
-            spelled = [chr(SPACE if p == LITERAL else p).encode("utf-8", "surrogatepass") for p in points.tolist()]
-            counts[unknown] = [len(s) for s in spelled]
-            first = np.cumsum(counts) - counts
-            ids = np.repeat(ids, counts)
-            ids[_spread(first[unknown], counts[unknown])] = self.vocabulary.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        per_lane = np.bincount(lane, weights=counts, minlength=len(stops)).astype(np.int64)
-        return Ragged(ids.astype(np.int32), np.concatenate([[0], np.cumsum(per_lane)]))
-
-
-def _prepared(text: str) -> np.ndarray:
-    """Code points with spaces as the vocabulary writes them."""
-    points = _points(text)
-    return np.where(points == 32, SPACE, np.where(points == SPACE, LITERAL, points)).astype(np.uint32)
-
-
-def _word_starts(points: np.ndarray) -> np.ndarray:
-    """Places where a run of spaces begins, which no piece runs over."""
-    space = points == SPACE
-    space[1:] &= ~space[:-1].copy()
-    return np.flatnonzero(space)
-
-
-def encode_words(vocabulary: Vocabulary, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
-    """Ids of each word; repeated words are segmented once."""
-    hashes = Hashes(points)
-    words, first, which = np.unique(hashes.of(starts, ends), return_index=True, return_inverse=True)
-    if len(vocabulary.seen.hashes) > REMEMBERED:
-        vocabulary.seen = Words()
-    seen = vocabulary.seen
-    new = seen.missing(words)
-    if len(new):
-        lanes = Lanes(vocabulary, points, hashes, starts[first[new]], ends[first[new]])
-        seen.add(words[new], lanes.trace(ends[first[new]] - starts[first[new]]))
-    at = np.searchsorted(seen.hashes, words)[which]
-    counts = seen.counts[at]
-    return Ragged(seen.ids[_spread(seen.starts[at], counts)], np.concatenate([[0], np.cumsum(counts)]))
-
-
-def encode_texts(vocabulary: Vocabulary, values: list[str]) -> Ragged:
-    """Ids of each text; an empty text has none."""
-    runs, at = [], 0
-    while at < len(values):
-        group, size = [], 0
-        while at < len(values) and (not group or size + len(values[at]) <= GROUP_CHARS):
-            group.append(f" {values[at]}" if values[at] else "")
-            size += len(values[at])
-            at += 1
-        points = _prepared("".join(group))
-        edges = np.concatenate([[0], np.cumsum([len(g) for g in group])])
-        starts = np.union1d(_word_starts(points), edges[:-1][np.diff(edges) > 0])
-        words = encode_words(vocabulary, points, starts, np.append(starts[1:], len(points)).astype(np.int64)) if len(starts) else Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        runs.append((words.values, np.diff(words.offsets[np.searchsorted(starts, edges)])))
-    counts = np.concatenate([np.zeros(0, np.int64), *(c for _, c in runs)])
-    return Ragged(np.concatenate([np.zeros(0, np.int32), *(v for v, _ in runs)]), np.concatenate([[0], np.cumsum(counts)]))
+    def is_token(self, part: str) -> bool:
+        """Whether the merges make one token of it; a character spelled by bytes counts as one."""
+        return len(part) == 1 or (part in self.pieces and len(self.ids(part)) == 4)
+
+    def leaves_apart(self, before: str, token: str) -> bool:
+        """Whether two neighbouring tokens stay as they are."""
+        pair = before, token
+        if pair not in self.apart:
+            if len(self.apart) > REMEMBERED_PAIRS:
+                self.apart = {}
+            self.apart[pair] = self.ids(before + token) == self.ids(before) + self.ids(token)
+        return self.apart[pair]
+
+    def across(self, text: str, at: int) -> list[tuple[int, int]]:
+        """(start, end) of every token that begins before a place and ends there or later."""
+        return [(s, e) for s in range(max(0, at - self.longest), at) for e in range(at, min(len(text), s + self.longest) + 1) if self.is_token(text[s:e])]
+
+    def follow(self, text: str, start: int, before: str, stop: int, other: dict[int, str] | None = None) -> dict[int, str]:
+        """The last token up to each place, if a token ends there, after the token ``before``.
+
+        ``other`` is the result for another start; once both agree for the length of a piece, they do from there on.
+        """
+        last, same, since = {start: before}, 0, min(other) + self.longest if other else 0
+        for end in range(start + 1, stop + 1):
+            for begin in range(max(start, end - self.longest), end):
+                if begin in last and self.is_token(token := text[begin:end]) and self.leaves_apart(last[begin], token):
+                    last[end] = token
+                    break
+            same = same + 1 if other and last.get(end) == other.get(end) else 0
+            if same >= self.longest and end >= since:
+                return last | {k: v for k, v in other.items() if k > end}
+        return last
+
+    def traced(self, last: dict[int, str], at: int) -> bytes:
+        """Ids of the tokens that :meth:`follow` found up to a place."""
+        start, found = min(last), []
+        while at > start:
+            found.append(self.ids(last[at]))
+            at -= len(last[at])
+        return b"".join(reversed(found))
+
+
+@cache
+def encoder(model: bytes) -> Encoder:
+    """One encoder per process and model."""
+    return Encoder(model)
 
 
 class Chunk:
-    """One chunk of a long text with the characters after it that a piece may still take."""
-
-    def __init__(self, vocabulary: Vocabulary, text: str, length: int) -> None:
-        self.vocabulary, self.length, self.points = vocabulary, length, _prepared(text)
-        cuts = _word_starts(self.points)
-        cuts = cuts[(cuts > 0) & (cuts < length)]
-        # From the first word's start to the last one's, every path is the same.
-        self.first, self.last = (int(cuts[0]), int(cuts[-1])) if len(cuts) else (length, None)
-        self.hashes = Hashes(self.points)
-        entries = np.arange(min(vocabulary.longest, self.first + 1))
-        end = len(self.points) if self.last is None else self.first
-        self.head = Lanes(vocabulary, self.points, self.hashes, entries, np.full(len(entries), end), np.full(len(entries), self.first))
-        if self.last is not None:
-            self.tail = Lanes(vocabulary, self.points, self.hashes, np.array([self.last]), np.array([len(self.points)]), np.array([length]))
+    """``text[start:stop]``, with the characters around it that tokens across its ends may take."""
+
+    def __init__(self, own: Encoder, text: str, start: int, stop: int) -> None:
+        self.own, self.text = own, text
+        self.entries, self.exits = own.across(text, start) or [(0, 0)], own.across(text, stop)
+        cuts = [m.start() for m in _WORD.finditer(text) if text[m.start()] == " " and start + own.longest <= m.start() <= stop - own.longest]
+        # Between the first word's start and the last one's, the words' own ids hold whatever comes before.
+        self.first, self.last = (cuts[0], cuts[-1]) if cuts else (stop, None)
+        self.heads: list[dict[int, str]] = []
+        for begin, end in self.entries:
+            self.heads.append(own.follow(text, end, text[begin:end], self.first, self.heads[0] if self.heads else None))
+        self.tail = None if self.last is None else own.follow(text, self.last, "", stop)
 
     def matrix(self) -> np.ndarray:
-        """Best score, up to a constant, from each number of characters already taken to each number taken from the next chunk."""
-        size = self.vocabulary.longest
-        out = np.full((size, size), _NEVER)
-        exits = np.arange(min(size, len(self.points) - self.length + 1))
-        for entry in range(len(self.head.starts)):
-            if self.last is None:
-                out[entry, exits] = self.head.best[self.head.offsets[entry] + self.length - entry + exits]
-            else:
-                out[entry, exits] = self.head.best[self.head.offsets[entry] + self.first - entry] + self.tail.best[self.length - self.last + exits]
+        """Score from each token across the start to each one across the end: 0, or minus infinity."""
+        out = np.full((len(self.entries), len(self.exits)), _NEVER)
+        for i, head in enumerate(self.heads):
+            last = head if self.tail is None else self.tail if self.first in head else {}
+            for j, (begin, end) in enumerate(self.exits):
+                if begin in last and self.own.leaves_apart(last[begin], self.text[begin:end]):
+                    out[i, j] = 0
         return out
 
-    def trace(self, entry: int, leave: int) -> np.ndarray:
-        """Ids on the best path between two boundary states."""
-        stops = np.zeros(len(self.head.starts), np.int64)
-        stops[entry] = (self.length + leave if self.last is None else self.first) - entry
-        ids = [self.head.trace(stops).values]
-        if self.last is not None:
-            starts = _word_starts(self.points)
-            starts = starts[(starts >= self.first) & (starts < self.last)].astype(np.int64)
-            if len(starts):
-                ids.append(encode_words(self.vocabulary, self.points, starts, np.append(starts[1:], self.last)).values)
-            ids.append(self.tail.trace(np.array([self.length - self.last + leave])).values)
-        return np.concatenate(ids)
+    def trace(self, entry: int, leave: int) -> tuple[bytes, str]:
+        """Ids of the tokens after the one across the start, up to and with the one across the end, and their text."""
+        begin, end = self.exits[leave]
+        head = self.heads[entry]
+        if self.tail is None:
+            ids = self.own.traced(head, begin)
+        else:
+            ids = self.own.traced(head, self.first) + self.own.words(self.text[self.first : self.last]) + self.own.traced(self.tail, begin)
+        return ids + self.own.ids(self.text[begin:end]), self.text[self.entries[entry][1] : end]
 
 
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at every boundary of the best path through all chunks, from 0 before the first to 0 after the last."""
-    reached, choices = np.where(np.arange(len(matrices[0])) == 0, 0.0, _NEVER), []
+    """Which token lies across every boundary on the best path through all chunks."""
+    reached, choices = np.zeros(1), []
     for m in matrices:
         paths = reached[:, None] + m
         choices.append(paths.argmax(0))
         reached = paths.max(0)
-    states = [0]
+    states = [int(reached.argmax())]
     for choice in reversed(choices):
         states.append(int(choice[states[-1]]))
     return states[::-1]
 
 
-def chunks(text: str, longest: int) -> Iterator[tuple[int, str, int]]:
-    """(number, text with what a last piece may take from the next chunk, own length) of a text's chunks."""
+def chunks(text: str, longest: int) -> Iterator[tuple[int, str, int, int]]:
+    """(number, text with ``longest`` characters more on both sides, start and stop in it) of a text's chunks."""
     text = f" {text}"
-    for number, at in enumerate(range(0, len(text), CHUNK)):
-        yield number, text[at : at + CHUNK + longest - 1], min(CHUNK, len(text) - at)
+    starts = [0, *range(CHUNK, len(text) - longest, CHUNK)]
+    for number, (at, to) in enumerate(zip(starts, [*starts[1:], len(text)], strict=True)):
+        low = max(0, at - longest)
+        yield number, text[low : to + longest], at - low, to - low
 
 
 def _same(decoded: Ragged, values: list[str]) -> list[bool]:
-    return [decoded[i].tobytes() == (b" " + v.encode("utf-8", "surrogatepass") if v else b"") for i, v in enumerate(values)]
+    return [decoded[i].tobytes() == (b" " + v.encode() if v else b"") for i, v in enumerate(values)]
 
 
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -338,69 +223,66 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     NULL doc_id is carried through, an empty table gives none; other columns
     are ignored.
     """
-    vocabulary = Vocabulary.read(model)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    docs = docs.select("doc_id", F.col("text"))
+    sinks.work_root(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
+    longest = encoder(shared.value).longest
+    docs = docs.select("doc_id", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     giant = F.coalesce(F.length("text"), F.lit(0)) > WHOLE
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(shared.value)
         for part in texts.parts(batches):
             values = [v or "" for v in part.column("text").to_pylist()]
-            ids = encode_texts(shared.value, values)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), ids.to_arrow(pa.int32()), pa.array(np.diff(ids.offsets)), pa.array(_same(shared.value.decode(ids), values))], ["doc_id", "ids", "n_tokens", "exact"]
-            )
+            ids = own.encode(values)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids.to_arrow(pa.int32()), pa.array(np.diff(ids.offsets)), pa.array(_same(own.decode(ids), values))], ["doc_id", "ids", "n_tokens", "exact"])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.parts(batches):
-            for key, doc, text in zip(*(part.column(c).to_pylist() for c in ("key", "doc_id", "text")), strict=True):
-                for number, piece, length in chunks(text, vocabulary.longest):
-                    yield pa.RecordBatch.from_pylist([{"key": key, "doc_id": doc, "number": number, "piece": piece, "length": length}], schema=split_schema)
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"], strict=True):
+                for number, piece, start, stop in chunks(text, longest):
+                    yield pd.DataFrame({"key": [key], "number": number, "piece": piece, "start": start, "stop": stop})
 
-    def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.to_pylist():
-                flat = Chunk(shared.value, row["piece"], row["length"]).matrix().ravel().tolist()
-                yield pa.RecordBatch.from_pylist([{"key": row["key"], "number": row["number"], "matrix": flat}], schema=matrix_schema)
+            for r in batch.itertuples():
+                matrix = Chunk(encoder(shared.value), r.piece, r.start, r.stop).matrix()
+                yield pd.DataFrame({"key": [r.key], "number": r.number, "exits": matrix.shape[1], "open": (matrix == 0).tobytes()})
 
     def states(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number")
-        size = shared.value.longest
-        path = boundary_states([np.asarray(m).reshape(size, size) for m in rows["matrix"]])
+        path = boundary_states([np.where(np.frombuffer(m, bool).reshape(-1, n), 0.0, _NEVER) for m, n in zip(rows["open"], rows["exits"], strict=True)])
         return pd.DataFrame({"key": rows["key"], "number": rows["number"], "entry": path[:-1], "leave": path[1:]})
 
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = encoder(shared.value)
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = Chunk(shared.value, row["piece"], row["length"]).trace(row["entry"], row["leave"])
-                spelled = shared.value.decode(Ragged(ids, np.array([0, len(ids)]))).values.tobytes()
-                exact = spelled == row["piece"][row["entry"] : row["length"] + row["leave"]].encode("utf-8", "surrogatepass")
-                yield pa.RecordBatch.from_pylist([{"key": row["key"], "doc_id": row["doc_id"], "number": row["number"], "ids": ids.tolist(), "exact": exact}], schema=trace_schema)
-
-    doc_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
-    split_schema = pa.schema([("key", pa.int64()), ("doc_id", doc_type), ("number", pa.int32()), ("piece", pa.string()), ("length", pa.int32())])
-    matrix_schema = pa.schema([("key", pa.int64()), ("number", pa.int32()), ("matrix", pa.list_(pa.float64()))])
-    trace_schema = pa.schema([("key", pa.int64()), ("doc_id", doc_type), ("number", pa.int32()), ("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
-    result = f"doc_id {kind}, ids array<int>, n_tokens bigint, exact boolean"
-    sinks.work_root(docs.sparkSession)
-    pieces = docs.where(giant).withColumn("key", F.monotonically_increasing_id()).mapInArrow(split, f"key bigint, doc_id {kind}, number int, piece string, length int")
-    pieces = pieces.repartition("key", "number").checkpoint()
-    paths = pieces.mapInArrow(transfer, "key bigint, number int, matrix array<double>").groupBy("key").applyInPandas(states, "key bigint, number int, entry int, leave int")
-    traced = pieces.join(paths, ["key", "number"]).mapInArrow(trace, f"key bigint, doc_id {kind}, number int, ids array<int>, exact boolean")
-    joined = traced.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("parts"), F.every("exact").alias("exact"))
-    joined = joined.select("doc_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"), "exact").select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "exact")
-    return docs.where(~giant).mapInArrow(whole, result).unionByName(joined)
+            for r in batch.itertuples():
+                found, text = Chunk(own, r.piece, r.start, r.stop).trace(r.entry, r.leave)
+                ids = np.frombuffer(found, np.int32)
+                exact = own.decode(Ragged(ids, np.array([0, len(ids)]))).values.tobytes() == text.encode()
+                yield pd.DataFrame({"key": [r.key], "number": r.number, "ids": [ids], "exact": exact})
+
+    # The key has to stay the same when a lost task runs again, so it is stored with the chunks.
+    long = docs.where(giant).withColumn("key", F.monotonically_increasing_id()).checkpoint()
+    pieces = long.select("key", "text").mapInPandas(split, "key bigint, number int, piece string, start int, stop int").repartition("key", "number").checkpoint()
+    paths = pieces.mapInPandas(transfer, "key bigint, number int, exits int, open binary").groupBy("key").applyInPandas(states, "key bigint, number int, entry int, leave int")
+    traced = pieces.join(paths, ["key", "number"]).mapInPandas(trace, "key bigint, number int, ids array<int>, exact boolean")
+    joined = traced.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("parts"), F.every("exact").alias("exact"))
+    joined = joined.join(long.select("key", "doc_id"), "key").select("doc_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"), "exact")
+    joined = joined.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "exact")
+    return docs.where(~giant).mapInArrow(whole, f"doc_id {kind}, ids array<int>, n_tokens bigint, exact boolean").unionByName(joined)
 
 
 def decode(tokens: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, text) of every row's ``ids``; NULL ids give a NULL text, no ids an empty one."""
-    shared = tokens.sparkSession.sparkContext.broadcast(Vocabulary.read(model))
+    shared = tokens.sparkSession.sparkContext.broadcast(read_model(model))
     kind = tokens.select("doc_id").schema[0].dataType.simpleString()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(shared.value)
         for batch in batches:
-            out = [None if ids is None else shared.value.decode(Ragged(np.array(ids, np.int32), np.array([0, len(ids)]))).values.tobytes()[1:].decode() for ids in batch.column("ids").to_pylist()]
+            out = [None if ids is None else own.decode(Ragged(np.array(ids, np.int32), np.array([0, len(ids)]))).values.tobytes()[1:].decode() for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.string())], ["doc_id", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(spell, f"doc_id {kind}, text string")

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from ordermesh.llm import counts, credentials, graphs, languages, leaks, lines, pages, personal, pieces, similar, vectors
 from ordermesh.llm.tagger import Tagger
@@ -129,19 +130,27 @@ def test_article_of_a_page():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
-def test_pieces_round_trip_in_one_and_in_chunks(spark, monkeypatch):
+def test_pieces_round_trip(spark):
     docs = made_up_docs(spark, n=12)
     assert all(r["exact"] for r in pieces.encode(docs).collect())
     back = by_id(pieces.decode(pieces.encode(docs)))
     assert all(back[r["doc_id"]]["text"] == (r["text"] or "") for r in docs.collect())
-    vocabulary = pieces.Vocabulary.read()
-    score = dict(zip(vocabulary.ids.tolist(), vocabulary.scores, strict=True))
-    monkeypatch.setattr(pieces, "CHUNK", 40)
-    for text in ("the quick brown fox jumps over the lazy dog again and again " * 3, "unbrokenwordswithoutanyspace" * 6):
-        parts = [pieces.Chunk(vocabulary, piece, length) for _, piece, length in pieces.chunks(text, vocabulary.longest)]
+
+
+def test_chunks_give_the_ids_of_the_tokenizer(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    expected = sentencepiece.SentencePieceProcessor(model_file=path).encode
+    own = pieces.encoder(pieces.read_model(path))
+    monkeypatch.setattr(pieces, "CHUNK", 60)
+    rng = random.Random(5)
+    texts = ["the quick brown fox jumps over the lazy dog again and again " * 3, "unbrokenwordswithoutanyspace" * 9, "a    b" + " " * 150 + "\n\n漢字é" * 30]
+    texts += ["".join(rng.choice("etaoin shr  ") for _ in range(400)) for _ in range(30)]
+    for text in texts:
+        assert own.encode([text])[0].tolist() == expected(text)
+        parts = [pieces.Chunk(own, piece, start, stop) for _, piece, start, stop in pieces.chunks(text, own.longest)]
         states = pieces.boundary_states([p.matrix() for p in parts])
-        ids = np.concatenate([p.trace(a, b) for p, a, b in zip(parts, states, states[1:], strict=False)])
-        assert sum(score[i] for i in ids.tolist()) == sum(score[i] for i in pieces.encode_texts(vocabulary, [text])[0].tolist())
+        found = b"".join(p.trace(a, b)[0] for p, a, b in zip(parts, states, states[1:], strict=False))
+        assert np.frombuffer(found, np.int32).tolist() == expected(text)
 
 
 def test_counts_follow_edits():
