@@ -30,6 +30,7 @@ from ordermesh.operators import insights as I
 from ordermesh.operators import latency as LT
 from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
+from ordermesh.operators import supply as SP
 from ordermesh.operators import trends as TR
 from ordermesh.operators.geo import PincodeLookup
 from ordermesh.sources import feeds
@@ -523,3 +524,28 @@ def logistics_assignment_latency(spark: SparkSession, root: str) -> DataFrame:
 def provider_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly active, retained and lost retail providers."""
     return TR.provider_churn_monthly(Tables(spark, root).b2c_facts())
+
+
+# ------------------------------------------------------------------ supply and arrivals
+
+
+def late_line_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per feed, arrival day and days since their order day."""
+    return SP.late_line_arrival_profile(Tables(spark, root).raw("feed_arrivals"))
+
+
+def public_active_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly active sellers per country, state and district, small numbers withheld."""
+    t = Tables(spark, root)
+    return SP.public_active_sellers(D.monthly_providers(t.catalogue()), D.logistics_monthly_providers(D.logistics_providers(t.logistics_facts())))
+
+
+def subcategory_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Sub-categories that retail orders hold together."""
+    return SP.subcategory_affinity(Tables(spark, root).b2c_facts())
+
+
+def catalogue_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sellers that list and that sell each sub-category."""
+    t = Tables(spark, root)
+    return SP.catalogue_activation(feeds.read_catalogue(spark, root, t.cfg), t.b2c_facts(), t.cfg)

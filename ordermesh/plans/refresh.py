@@ -28,6 +28,7 @@ from ordermesh.operators import dims as D
 from ordermesh.operators import insights as I
 from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
+from ordermesh.operators import supply as SP
 from ordermesh.plans.journal import Journal
 from ordermesh.sources import sinks
 
@@ -437,6 +438,11 @@ def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | No
     return sinks.read_table(spark, history, like=report)
 
 
+def data_quality_trend(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Missing-value shares per day against the four weeks before, from ``history`` after putting the feed's days into it."""
+    return SP.data_quality_trend(data_quality_history(spark, root, history))
+
+
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """Dropped raw rows with their reasons, written to a quarantine folder per feed."""
     rejected = jobs.rejected_lines(spark, root)

@@ -99,6 +99,8 @@ CATALOGUE_LISTINGS = T.StructType(
     + _strings("seller_app", "provider_id", "category", "sub_category", "pin_code")
 )
 
+FEED_ARRIVALS = T.StructType([T.StructField("landed_at", T.TimestampNTZType(), True), *_strings("feed", "record_id", "order_time")])
+
 RAW_TABLES: dict[str, T.StructType] = {
     "pincode_areas": PINCODE_AREAS,
     "b2c_order_lines": B2C_ORDER_LINES,
@@ -106,6 +108,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "voucher_order_lines": VOUCHER_ORDER_LINES,
     "shipment_updates": SHIPMENT_UPDATES,
     "catalogue_listings": CATALOGUE_LISTINGS,
+    "feed_arrivals": FEED_ARRIVALS,
 }
 
 # Raw feed table of each order feed name used throughout the reports.

@@ -14,7 +14,7 @@ RAW = (
     "b2b_order_lines",
     "voucher_order_lines",
     "shipment_updates",
-    "catalogue_listings",
+    "catalogue_listings", "feed_arrivals",
 )
 
 
