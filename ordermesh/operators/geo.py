@@ -38,6 +38,10 @@ def sized_broadcast(df: DataFrame, row_limit: int) -> DataFrame:
 NULL_KEY_SPREAD = 1024
 
 
+#: What shipments carry in place of an unreadable pincode; the sheet never lists it.
+NO_PINCODE = "-1"
+
+
 def spread_null_key(key: Column, df: DataFrame) -> Column:
     """``key``, or for a NULL key a value that matches nothing, spread by a hash of the row.
 
@@ -98,7 +102,7 @@ class PincodeLookup:
         )
         pin = F.col(pincode) if isinstance(pincode, str) else pincode
         if not self.broadcast:
-            pin = spread_null_key(pin, df)
+            pin = spread_null_key(F.nullif(pin, F.lit(NO_PINCODE)), df)
         joined = df.withColumn(key, pin).join(side, on=key, how="left")
         return joined.drop(key)
 

@@ -204,11 +204,10 @@ def fact_pincodes(facts: dict[str, DataFrame]) -> DataFrame:
     }
     out = None
     for feed, df in facts.items():
-        for role, col in roles[feed]:
-            part = df.select(
-                F.lit(feed).alias("feed"), "order_date", F.lit(role).alias("role"), F.col(col).alias("pincode")
-            )
-            out = part if out is None else out.unionByName(part)
+        # One row per role out of a single pass over the facts.
+        pincodes = F.array(*(F.struct(F.lit(role).alias("role"), F.col(col).alias("pincode")) for role, col in roles[feed]))
+        part = df.select(F.lit(feed).alias("feed"), "order_date", F.inline(pincodes))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

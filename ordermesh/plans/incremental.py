@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermesh import jobs
 from ordermesh.config import DEFAULT, FACT_TABLES, EtlConfig
 from ordermesh.operators import facts as FX
-from ordermesh.operators.geo import PincodeLookup, sized_broadcast, unique_pincode_rows
+from ordermesh.operators.geo import PincodeLookup, sized_broadcast, spread_null_key, unique_pincode_rows
 from ordermesh.plans.refresh import FACT_CLUSTER, FEED_OF_FACT, build_fact, write_fact
 from ordermesh.sources import sinks
 
@@ -117,7 +117,7 @@ def backfill_geography(stored: DataFrame, sheet: DataFrame, cfg: EtlConfig = DEF
             F.col("state_name").alias(f"{key}_s"),
             F.col("state_code").alias(f"{key}_c"),
         )
-        joined = out.withColumn(key, F.when(F.col(pin) != "", F.col(pin))).join(side, key, "left")
+        joined = out.withColumn(key, spread_null_key(F.when(F.col(pin) != "", F.col(pin)), out)).join(side, key, "left")
         hit = F.col(f"{key}_s").isNotNull()
         out = (
             joined.withColumn(district, F.when(hit, F.col(f"{key}_d")).otherwise(F.col(district)))
