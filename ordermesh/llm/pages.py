@@ -4,7 +4,8 @@ Text nodes are grouped by the path of block elements from the root to them.
 Article paths hold long, punctuated text; menus, notices and adverts hold short
 fragments. For each path the text length and the punctuation per node are
 summed, smoothed over neighbouring paths in page order, fused into one ratio
-and compared with the best path of the page.
+and compared with the best path of the page. An ``article`` or ``main`` element
+around the best path belongs to the article as a whole.
 """
 
 from __future__ import annotations
@@ -93,6 +94,15 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
+def _article_element(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The part of ``path`` down to the element that is the article: the outermost ``article``, else ``main``, else the path's own section."""
+    for kind in (r"article\b", r"main\b"):
+        for i, step in enumerate(path):
+            if re.match(kind, step):
+                return path[: i + 1]
+    return path if any(re.match(r"(?:section|div)\b", step) for step in path) else ()
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks joined by blank lines; empty when the page is NULL or has none."""
     blocks = text_blocks(page or "")
@@ -108,13 +118,18 @@ def main_text(page: str | None) -> str:
         stops[container] += len(_STOPS.findall(text))
         nodes[container] += 1
     order = list(nodes)
-    ratio = [length[c] / nodes[c] * (1 + stops[c] / nodes[c]) * nodes[c] ** 0.5 for c in order]
+    per_node = {c: length[c] / nodes[c] * (1 + stops[c] / nodes[c]) for c in order}
+    ratio = [per_node[c] * nodes[c] ** 0.5 for c in order]
     smooth = {c: 0.8 * r + 0.1 * (ratio[max(i - 1, 0)] + ratio[min(i + 1, len(ratio) - 1)]) for i, (c, r) in enumerate(zip(order, ratio, strict=True))}
     best = max(order, key=lambda c: smooth[c])
-    limit = THRESHOLD * smooth[best]
-    inside = len(best) > 0 and any(re.match(r"(?:article|main|section|div)\b", step) for step in best)
-    chosen = {c for c in order if ratio[order.index(c)] >= 2 * limit or (inside and c[: len(best)] == best)}
-    chosen.add(best)
+    # Much text tells which path is the best one, but a short path beside it may hold a single good paragraph.
+    chosen = {c for c, r in zip(order, ratio, strict=True) if r >= 2 * THRESHOLD * smooth[best] or per_node[c] >= 2 * THRESHOLD * per_node[best]}
+    whole = _article_element(best)
+    if whole:
+        chosen |= {c for c in order if c[: len(whole)] == whole}
+        # Title and lead can stand beside that element: directly in the main element, or in the section around the body.
+        outer = next((i for i, step in enumerate(best, 1) if re.match(r"(?:article|main)\b", step)), len(whole) - 1)
+        chosen |= {c for c in order if len(c) >= max(1, outer) and c == best[: len(c)] and re.match(r"(?:article|main|section|div)\b", c[-1])}
     return "\n\n".join(text for container, (_, text) in zip(containers, blocks, strict=True) if container in chosen)
 
 

@@ -130,6 +130,16 @@ def test_article_of_a_page():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+@pytest.mark.parametrize("paragraphs", [1, 3, 30])
+@pytest.mark.parametrize("outer", ["article", "main", "div id=story"])
+def test_article_keeps_its_short_parts(outer, paragraphs):
+    body = ["A long paragraph, with commas, of the body that goes on; and on, until it ends here."] * paragraphs
+    parts = ["A title", "The lead says it in one sentence.", *body, "A last section, with a single paragraph, stands on its own; it is short, but it counts."]
+    page = "<body><div id=page>Skip to content<div class=menu>Home</div><ul><li>News<li>Sport</ul>"
+    page += f"<{outer}><h1>{parts[0]}</h1><p>{parts[1]}</p><div class=body>{''.join(f'<p>{x}</p>' for x in body)}</div><section id=last><p>{parts[-1]}</p></section></{outer.split()[0]}><div>Imprint</div></div></body>"
+    assert pages.main_text(page) == "\n\n".join(parts)
+
+
 def test_pieces_round_trip(spark):
     docs = made_up_docs(spark, n=12)
     assert all(r["exact"] for r in pieces.encode(docs).collect())
