@@ -8,6 +8,7 @@ stage's result and reads it again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.select(*(F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` and ``_row``, a hash of the row's file and place in it: no other row has it, and every read gives it again."""
+    key = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
+    try:
+        return docs.select("*", key)
+    except AnalysisException:  # not read from files
+        path = sinks.run_folder(spark, "row_keys")
+        docs.write.parquet(path)
+        return spark.read.parquet(path).select("*", key)
+
+
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies stays, the one with the smallest id."""
-    later = similar.join(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies stays, the one with the smallest id.
+
+    Rows that share an id and rows without one are documents of their own, so
+    of a file loaded twice one copy stays.
+    """
+    rows = _with_row_keys(spark, docs)
+    groups = similar.join(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = groups.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    later = groups.select("_row").join(first, "_row", "left_anti")
+    return rows.join(later, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from ordermesh.llm import counts, credentials, graphs, languages, leaks, lines, pages, personal, pieces, similar, vectors
 from ordermesh.llm.tagger import Tagger
 
@@ -51,6 +52,19 @@ def test_similar_documents_equal_comparing_all(spark, size, percent):
     assert {i: got[i]["n_shingles"] for i in sets} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("from_files", [True, False])
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path, from_files):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(4, text(1)), (4, text(1)), (3, text(1) + " more"), (None, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (7, text(4)), (8, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    if from_files:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.drop_similar_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[2], rows[4], rows[6], rows[7]], key=str)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a bigint, b bigint")
     assert {r["id"]: r["component"] for r in graphs.components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
