@@ -5,7 +5,8 @@ out. Two lines that differ in one word share a member of it, and a line with a
 word more than another has that other line in its own. So hashed neighbourhoods
 are joined for equality instead of comparing lines with each other. Only lines
 that share half their words in place with another line can have such a
-partner, and only those are spread out. Only Spark's own functions run.
+partner, and only those are spread out. Short lines are compared for equality
+only. Only Spark's own functions run.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.sources import sinks
 
-#: Lines with fewer words are left alone: headings and closing words recur in good texts.
+#: Lines with fewer words only count as repeated when all words are equal: one changed word makes them another line.
 LEAST_WORDS = 5
 #: Documents with lines to look at again that are sent to every task; beyond it, texts are shuffled to them instead.
 SENT_ROWS = 200_000
@@ -34,9 +35,8 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(line, f"{_GAP}+"), lambda w: w != "")
 
 
-def _long(line: Column, least_words: int) -> Column:
-    """Whether a line has at least so many words; reads no further than the last of them."""
-    return line.rlike(rf"^{_GAP}*+(?:[^{_GAP[1:]}++{_GAP}++){{{least_words - 1}}}[^{_GAP[1:]}")
+def _blank(line: Column) -> Column:
+    return ~line.rlike(f"[^{_GAP[1:]}")
 
 
 def _total(hashes: Column) -> Column:
@@ -52,7 +52,7 @@ def _shared(keyed: DataFrame, key: str) -> DataFrame:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(line) of every distinct line with an earlier one within one word of it."""
-    wanted = _shared(firsts.select("line", F.explode(F.array("a", "b", "c")).alias("half")), "half").select("line").distinct()
+    wanted = _shared(firsts.where("a IS NOT NULL").select("line", F.explode(F.array("a", "b", "c")).alias("half")), "half").select("line").distinct()
     wanted = wanted.join(firsts.select("line", "doc_id", "number"), "line").groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted")).checkpoint()
     if wanted.count() <= SENT_ROWS:
         wanted = F.broadcast(wanted)
@@ -88,18 +88,18 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def deduplicate(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every repeated line left out of ``text``, and ``n_lines_removed``.
 
-    A line of ``least_words`` words or more stays where it occurs first, by
-    doc_id and place in the text, unless an earlier line differs from it in at
-    most one changed, added or missing word. White space within a line does not
-    count. Shorter lines stay. A text whose lines all go becomes empty; a NULL
+    A line stays where it occurs first, by doc_id and place in the text. One of
+    ``least_words`` words or more also goes if an earlier such line differs from
+    it in at most one changed, added or missing word. White space within a line
+    does not count. Lines without a word stay: they part paragraphs. A text whose lines all go becomes empty; a NULL
     text stays NULL, and rows with a NULL doc_id keep their whole text. Rows that
     share a doc_id and a text are treated alike. All other columns are kept.
     """
     sinks.work_root(docs.sparkSession)
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    lines = lines.where(_long(F.col("text"), least_words)).select("doc_id", "number", _words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
+    lines = lines.where(~_blank(F.col("text"))).select("doc_id", "number", _words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
     # A word's edit leaves the first or the last half of a line as it is; lines of neighbouring lengths need one more cut.
-    half = lambda kind, words, size: F.xxhash64(F.lit(kind), size, words)
+    half = lambda kind, words, size: F.when(F.col("n") >= least_words, F.xxhash64(F.lit(kind), size, words))
     first = lambda size: half(0, F.slice("words", F.lit(1), size), size)
     last = lambda size: half(1, F.slice("words", F.col("n") - size + 1, size), size)
     low, high = F.floor(F.col("n") / 2).cast("int"), F.ceil(F.col("n") / 2).cast("int")
@@ -110,7 +110,7 @@ def deduplicate(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
     split = docs.select(*(_lines(F.col(c)).alias("text") if c == "text" else F.col(c) for c in docs.columns))  # once, below the join
     joined = split.join(kept.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    every = F.transform("text", lambda line, i: F.when(~_long(line, least_words), i))
+    every = F.transform("text", lambda line, i: F.when(_blank(line), i))
     stay = F.array_sort(F.array_union(F.array_compact(every), F.coalesce("_kept", F.array().cast("array<int>"))))
     rest = F.array_join(F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.transform(stay, lambda i: F.get("text", i))), "\n")
     removed = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), 0).otherwise(F.size("text") - F.size(stay)).alias("n_lines_removed")

@@ -86,7 +86,13 @@ def test_vectors_equal_comparing_all(spark):
 def test_lines_keep_the_earliest(spark):
     rows = [(1, "one two three four five six\nshort"), (2, "one two three four FIVE six\nshort\nnew words are in this line"), (3, "one two three four five six seven"), (4, "six five four three two one"), (5, None), (None, "one two three four five six")]
     got = by_id(lines.deduplicate(spark.createDataFrame(rows, "doc_id bigint, text string")))
-    assert [got[i]["text"] for i in (1, 2, 3, 4, 5, None)] == [rows[0][1], "short\nnew words are in this line", "", rows[3][1], None, rows[5][1]]
+    assert [got[i]["text"] for i in (1, 2, 3, 4, 5, None)] == [rows[0][1], "new words are in this line", "", rows[3][1], None, rows[5][1]]
+
+
+def test_short_lines_go_when_repeated_word_for_word(spark):
+    rows = [(1, "All rights reserved.\n\nIntro"), (2, "Some rights reserved.\n \n\tAll  rights reserved.\n\nIntro"), (3, "Intro two\nIntro\nIntro two")]
+    got = by_id(lines.deduplicate(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [(got[i]["text"], got[i]["n_lines_removed"]) for i in (1, 2, 3)] == [(rows[0][1], 0), ("Some rights reserved.\n \n", 2), ("Intro two", 2)]
 
 
 def test_secrets_by_owner(spark):
