@@ -7,8 +7,10 @@ occurrence lies within one segment and shares a good part of its shingles. An
 equal minimum under any hash function makes a candidate pair, which is then
 verified by the exact share of the item's shingles that the document contains.
 
-With 64 functions, an item contained to 80% is missed with a probability of
-2e-5 at worst, and one contained whole with less than 1e-7.
+An item of a few shingles is seldom the minimum of a block, so the shingles of
+such items are looked up themselves, and none of these items is missed. Of the
+others, with 64 functions, an item contained to 80% is missed with a
+probability of less than 1e-6, and one contained whole with less than 1e-7.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ FUNCTIONS = 64
 SMALLEST = 16
 #: An item fills at most this part of a block, which leaves room for inserted words.
 FILL = 0.8
+#: Items of at most so many shingles are found by the shingles themselves.
+FEW = 4
 #: Items whose sketches one pass over the documents carries: about 40 MB.
 PASS_ITEMS = 40_000
 
@@ -37,29 +41,37 @@ _FACTORS = texts.mixed(np.arange(101, 101 + FUNCTIONS, dtype=np.uint64)) | np.ui
 
 @dataclass
 class ItemSketches:
-    """The items of one pass: ids, exact shingle sets, and per size class the sorted minima with their items."""
+    """The items of one pass: ids, exact shingle sets, per size class the sorted minima with their items, and the same of small items' shingles."""
 
     ids: list
     sets: list[np.ndarray]
     classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    small: tuple[np.ndarray, np.ndarray, np.ndarray] | None
+
+
+def _table(values: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted values, their items, and a mark for every value's first 20 bits."""
+    order = np.argsort(values)
+    near = np.zeros(1 << 20, bool)
+    near[values >> np.uint64(44)] = True
+    return values[order], items[order], near
 
 
 def sketch_items(ids: list, values: list[str | None]) -> ItemSketches:
-    """Sketch each item with at least five words; shorter ones cannot be told from ordinary speech."""
+    """Sketch each item with at least five words; shorter ones have no shingle, and cannot be told from ordinary speech."""
     grams = texts.shingles(texts.words(pa.array(values, pa.string())), SHINGLE, short=False)
     sets = [np.unique(grams[i]) for i in range(len(ids))]
     members: dict[int, list[int]] = {}
     for i, own in enumerate(sets):
-        if len(own):
+        if len(own) > FEW:
             members.setdefault(max(0, int(np.ceil(np.log2(len(own) / FILL / SMALLEST)))), []).append(i)
     classes = {}
     for size, items in members.items():
         minima = np.concatenate([[(sets[i] * f).min() for f in _FACTORS] for i in items])
-        order = np.argsort(minima)
-        near = np.zeros(1 << 20, bool)
-        near[minima >> np.uint64(44)] = True
-        classes[size] = minima[order], np.repeat(items, FUNCTIONS)[order], near
-    return ItemSketches(ids, sets, classes)
+        classes[size] = _table(minima, np.repeat(items, FUNCTIONS))
+    few = [i for i, own in enumerate(sets) if 0 < len(own) <= FEW]
+    small = _table(np.concatenate([sets[i] for i in few]), np.repeat(few, [len(sets[i]) for i in few])) if few else None
+    return ItemSketches(ids, sets, classes, small)
 
 
 def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -75,14 +87,25 @@ def _minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def matches(column: pa.Array, items: ItemSketches, containment: float) -> list[tuple[int, int, float]]:
     """(row, item's index, share of the item's shingles in the row's text) from ``containment`` on."""
     grams = texts.shingles(texts.words(column), SHINGLE, short=False)
-    if not len(grams.values) or not items.classes:
+    if not len(grams.values):
         return []
-    blocks = -(-np.diff(grams.offsets) // SMALLEST)
-    owner = np.repeat(np.arange(len(column)), blocks)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    minima = _minima(grams.values, grams.offsets[owner] + number * SMALLEST)
     found: set[tuple[int, int]] = set()
-    for size in range(max(items.classes) + 1):
+
+    def look_up(table: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray, rows: np.ndarray) -> None:
+        known, item_of, _ = table
+        low, high = np.searchsorted(known, values), np.searchsorted(known, values, side="right")
+        for k in np.flatnonzero(high > low):
+            found.update((int(rows[k]), int(i)) for i in item_of[low[k] : high[k]])
+
+    if items.small:
+        at = np.flatnonzero(items.small[2][grams.values >> np.uint64(44)])
+        look_up(items.small, grams.values[at], np.searchsorted(grams.offsets, at, side="right") - 1)
+    if items.classes:
+        blocks = -(-np.diff(grams.offsets) // SMALLEST)
+        owner = np.repeat(np.arange(len(column)), blocks)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        minima = _minima(grams.values, grams.offsets[owner] + number * SMALLEST)
+    for size in range(max(items.classes, default=-1) + 1):
         if size:  # two neighbouring blocks of a text make one of the next class
             first = np.flatnonzero(number % 2 == 0)
             paired = np.append(owner[1:] == owner[:-1], False)[first]
@@ -90,13 +113,9 @@ def matches(column: pa.Array, items: ItemSketches, containment: float) -> list[t
             owner, number = owner[first], number[first] // 2
         if size not in items.classes:
             continue
-        known, item_of, near = items.classes[size]
         # A segment is two neighbouring blocks, so its minimum is one of theirs: looking up blocks finds every segment's.
-        function, block = np.nonzero(near[minima >> np.uint64(44)])
-        values = minima[function, block]
-        low, high = np.searchsorted(known, values), np.searchsorted(known, values, side="right")
-        for k in np.flatnonzero(high > low):
-            found |= {(int(owner[block[k]]), int(i)) for i in item_of[low[k] : high[k]]}
+        function, block = np.nonzero(items.classes[size][2][minima >> np.uint64(44)])
+        look_up(items.classes[size], minima[function, block], owner[block])
     out = []
     for row, item in sorted(found):
         share = float(np.isin(items.sets[item], grams[row]).mean())

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -134,6 +135,17 @@ def test_item_in_a_long_document(spark):
     assert leaks.remove(docs, items).count() == len(rows) - 1
 
 
+def test_every_short_item_is_found():
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    items = [text(5 + i % 5) for i in range(1000)]
+    docs = [f"{text(40 + i % 16)} {item} {text(40)}" for i, item in enumerate(items)]
+    found = leaks.matches(pa.array(docs), leaks.sketch_items(list(range(1000)), items), 0.8)
+    assert found == [(i, i, 1.0) for i in range(1000)]
+    alone = leaks.matches(pa.array(docs), leaks.sketch_items([0], items[:1]), 0.8)
+    assert alone == [(0, 0, 1.0)]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(5)
     text = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(30))
