@@ -18,7 +18,7 @@ from ordermesh.sources import sinks
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any letter go; a missing ``lang`` is filled in."""
+    """Documents without any letter or in a language that no label names go; a missing ``lang`` is filled in."""
     return languages.keep_identified(docs, languages.fit(docs))
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ from ordermesh.llm import texts
 UNDETERMINED = "und"
 GRAM = 4
 PROBES = 2
+#: A text has no known language below this part of the known share that 99 in 100 held-out texts reach.
+FAMILIAR = 1 / 3
+#: Known n-grams that every text is granted, since a name or two say little about a language.
+GRANTED = 2
 #: Characters of one text counted together; the grams across a cut are not counted.
 PIECE_CHARS = 1 << 20
 
@@ -32,11 +37,15 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class GramFilters:
-    """``table`` has one bit per language in each row; ``false_rate`` is each filter's chance of a false hit."""
+    """``table`` has one bit per language in each row; ``false_rate`` is each filter's chance of a false hit.
+
+    ``least_known`` is the share of n-grams that a text in one of the languages has in common with it at least.
+    """
 
     languages: list[str]
     table: np.ndarray
     false_rate: np.ndarray
+    least_known: float = 0.0
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
         """For each gram hash, a bitmask of the languages that contain it."""
@@ -100,7 +109,8 @@ def fit(labelled: DataFrame, sample_rows: int = 400, text: str = "text", lang: s
     Rows with a NULL text or language teach nothing. The sample is chosen by a
     hash of the text, so it is the same on every run. A gram belongs to a
     language when it occurs there more than once and at least a quarter as
-    often as in the language that uses it most.
+    often as in the language that uses it most. How well a text must be known is
+    measured on every fifth row of the sample, by filters learnt from the others.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -112,6 +122,16 @@ def fit(labelled: DataFrame, sample_rows: int = 400, text: str = "text", lang: s
     share = F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, sample_rows / sizes[l]))])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     rows = chosen.toPandas()
+    filters = _learn(rows, languages)
+    held_out = np.arange(len(rows)) % 5 == 0
+    real, total, _ = _hits(rows.text[held_out].tolist(), _learn(rows[~held_out], languages))
+    if total.any():
+        filters.least_known = FAMILIAR * float(np.quantile((real.max(0) / np.maximum(total, 1))[total > 0], 0.01))
+    return filters
+
+
+def _learn(rows: pd.DataFrame, languages: list[str]) -> GramFilters:
+    """Filters of all n-grams in ``rows``, which has the columns text and lang."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for language in languages:
         values, counts = np.unique(grams(rows.text[rows.lang == language].tolist())[0], return_counts=True)
@@ -134,18 +154,23 @@ def fit(labelled: DataFrame, sample_rows: int = 400, text: str = "text", lang: s
     return GramFilters(languages, table, filled**PROBES)
 
 
-def guess(values: list[str | None], filters: GramFilters) -> tuple[list[str], np.ndarray]:
-    """(language, score) of each text."""
+def _hits(values: list[str | None], filters: GramFilters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(corrected hits by language and text, each text's n-grams, whether it has a letter)."""
     hashes, owner, lettered = grams(values)
     masks = filters.containing(hashes)
     bit = masks.dtype.type
     total = np.bincount(owner, minlength=len(values))
     hits = np.stack([np.bincount(owner[(masks >> bit(i)) & bit(1) == 1], minlength=len(values)) for i in range(len(filters.languages))])
     rate = filters.false_rate[:, None]
-    real = np.maximum(0, (hits - rate * total) / np.maximum(1e-9, 1 - rate))
+    return np.maximum(0, (hits - rate * total) / np.maximum(1e-9, 1 - rate)), total, lettered
+
+
+def guess(values: list[str | None], filters: GramFilters) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """(language, score, whether the text is in a language that the filters know) of each text."""
+    real, total, lettered = _hits(values, filters)
     score = np.where(lettered, real.max(0) / np.maximum(real.sum(0), 1e-9), 0.0)
     names = np.where(lettered, np.array(filters.languages, object)[real.argmax(0)], UNDETERMINED)
-    return names.tolist(), np.clip(score, 0, 1)
+    return names.tolist(), np.clip(score, 0, 1), lettered & (real.max(0) + GRANTED >= filters.least_known * total)
 
 
 def predict(docs: DataFrame, filters: GramFilters, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -162,24 +187,25 @@ def predict(docs: DataFrame, filters: GramFilters, text: str = "text", key: str
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.parts(batches, "text"):
-            names, score = guess(part.column("text").to_pylist(), shared.value)
+            names, score, _ = guess(part.column("text").to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(score)], [key, "lang_pred", "score"])
 
     return docs.select(F.col(key), F.col(text).alias("text")).mapInArrow(label, schema)
 
 
 def keep_identified(docs: DataFrame, filters: GramFilters) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` has a language; a NULL ``lang`` becomes the prediction, all else stays.
+    """The rows of ``docs`` whose ``text`` is in a language of the filters; a NULL ``lang`` becomes the prediction, all else stays.
 
-    Rows with a NULL text or one without letters go.
+    Rows with a NULL text or one without letters go, and those whose n-grams
+    hardly occur in any of the languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.parts(batches, "text"):
-            names, _ = guess(part.column("text").to_pylist(), shared.value)
+            names, _, known = guess(part.column("text").to_pylist(), shared.value)
             at = part.schema.get_field_index("lang")
             lang = pc.coalesce(part.column(at), pa.array(names, part.column(at).type))
-            yield part.set_column(at, part.schema.field(at), lang).filter(pa.array([n != UNDETERMINED for n in names]))
+            yield part.set_column(at, part.schema.field(at), lang).filter(pa.array(known))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -156,6 +156,17 @@ def test_language_of_held_out_texts(spark):
     assert got[900]["lang_pred"] == got[901]["lang_pred"] == "und"
 
 
+def test_texts_in_unknown_languages_go(spark):
+    rng = random.Random(6)
+    text = lambda parts, n=30: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(n))
+    known = {"aa": ["ba", "de", "ki"], "bb": ["zu", "xo", "wy"]}
+    rows = [(i, text(known[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    rows += [(100, text(known["bb"]), None), (101, "Ann", None), (102, text(["фы", "ва", "про"]), None), (103, text(["gu", "lo", "mi"]), None), (104, text(["漢字", "仮名"], 4), "aa"), (105, None, "aa"), (106, "12 !", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = by_id(languages.keep_identified(docs, languages.fit(docs.where("doc_id < 80"))))
+    assert sorted(got) == [*range(80), 100, 101] and got[100]["lang"] == "bb"
+
+
 def test_article_of_a_page():
     page = "<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='side-bar sidebar'>x</div><article><h1>A &amp; B</h1><p>First,<br>line.<p>Second <b>one</b>.</article><div class=comments><p>Nice!</p></div><script>'</p>'</script></body>"
     assert pages.main_text(page) == "A & B\n\nFirst, line.\n\nSecond one."
