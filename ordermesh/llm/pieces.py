@@ -7,9 +7,9 @@ A giant document is split into chunks that are read independently. A sequence of
 tokens is what the merges give exactly if they leave every two neighbours apart;
 such a step scores 0, any other minus infinity. Taking sums for products and
 maxima for sums, each chunk is a transfer matrix from the tokens that can lie
-across its start to those that can lie across its end. Composing the matrices,
-which is associative, leaves one token at every boundary, and each chunk is then
-traced back on its own.
+across its start to those that can lie across its end. The matrices are small;
+one task per text goes through them in order, which leaves one token at every
+boundary, and each chunk is then traced back on its own.
 
 Byte pieces spell characters that no piece covers, and a literal U+2581, which
 otherwise stands for a space; so decoding gives back every text exactly.
