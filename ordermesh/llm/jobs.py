@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import credentials, languages, leaks, lines, pages, personal, pieces, similar, vectors
+from ordermesh.llm import credentials, languages, leaks, lines, pages, personal, pieces, quality, similar, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,9 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, with a check that they decode to its text."""
     return pieces.encode(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, symbol and repetition counts of every document, and whether it is good enough to keep."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept")
