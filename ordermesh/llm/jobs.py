@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.llm import credentials, languages, leaks, lines, pages, personal, pieces, quality, similar, vectors
+from ordermesh.llm import alignment, credentials, languages, leaks, lines, pages, personal, pieces, quality, similar, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Length, symbol and repetition counts of every document, and whether it is good enough to keep."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge(table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document correspond, with a digest of their groups."""
+    found = alignment.align(table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
