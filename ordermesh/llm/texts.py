@@ -51,33 +51,27 @@ class Ragged:
     def __getitem__(self, i: int) -> np.ndarray:
         return self.values[self.offsets[i] : self.offsets[i + 1]]
 
-    def take(self, rows: np.ndarray) -> Ragged:
-        """The given rows, in their order and as often as they are named."""
-        lengths = np.diff(self.offsets)[rows]
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        return Ragged(self.values[np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)], offsets)
-
     def to_arrow(self, kind: pa.DataType) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values, kind))
 
 
-def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows holding about ``PART_BYTES`` of text; no row is split."""
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows holding about ``size`` bytes of text; no row is split."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         start = 0
         while start < len(batch):
-            end = int(np.searchsorted(offsets, offsets[start] + PART_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
             end = min(max(end, start + 1), len(batch))
             yield batch.slice(start, end - start)
             start = end
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The column's UTF-8 bytes and each row's offsets into them; a null is an empty text."""
-    column = column.cast(pa.large_string())
+    """The bytes of a text or binary column and each row's offsets into them; a null is empty."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     buffers = column.buffers()
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None and buffers[2].size else np.zeros(0, np.uint8)

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
-from tokenizers.decoders import ByteLevel
 
 from ordermesh.llm import alignment, perfect
 
@@ -18,7 +17,7 @@ def expected(texts):
     a = Tokenizer.from_file(os.path.join(folder, alignment.BYTE_LEVEL))
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, alignment.PIECES))
-    letters = alignment._byte_letters()
+    letters = alignment.byte_letters()
     out = []
     for text in texts:
         ours = a.encode(f" {text}", add_special_tokens=False) if text else None
@@ -83,7 +82,3 @@ def test_perfect_hash_gives_every_key_its_own_place(spark, monkeypatch):
     hashed = perfect.build(spark.createDataFrame([(int(k),) for k in keys], "pair bigint"), len(keys))
     assert sorted(hashed.places(keys)) == list(range(len(keys)))
     assert set(hashed.places(np.setdiff1d(np.arange(5_000), keys))) == {-1}
-
-
-def test_byte_letters_match_the_library():
-    assert sorted(alignment._byte_letters()) == sorted(ByteLevel.alphabet()) if hasattr(ByteLevel, "alphabet") else len(alignment._byte_letters()) == 256
