@@ -58,21 +58,31 @@ class Tables:
     staged copy filters on the ``order_date`` partition column, so a job over
     a range of days opens only those days' folders instead of parsing the
     order day of every raw line.
+
+    ``roots`` optionally names other folders for single tables, such as a
+    feed delivered again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT, staged: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT, staged: dict[str, str] | None = None, roots: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root
         self.cfg = cfg
         self.staged = dict(staged or {})
+        self.roots = dict(roots or {})
+
+    def folder(self, name: str) -> str:
+        """The folder that holds a raw table."""
+        return self.roots.get(name, self.root)
 
     def raw(self, name: str) -> DataFrame:
-        return feeds.read_raw(self.spark, self.root, name)
+        return feeds.read_raw(self.spark, self.folder(name), name)
 
     def feed(self, feed: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
         if feed in self.staged:
             return feeds.read_staged_feed(self.spark, self.staged[feed], feed, start, end)
-        return feeds.read_feed(self.spark, self.root, feed, start, end)
+        return feeds.read_feed(self.spark, self.folder(schemas.FEED_TABLES[feed]), feed, start, end)
 
     def kept_feed(self, feed: str, end: dt.date | None = None, start: dt.date | None = None) -> DataFrame:
         """Raw rows of an order feed from the configured start date (or a later ``start``) on."""
@@ -81,12 +91,12 @@ class Tables:
 
     @cached_property
     def sheet(self) -> DataFrame:
-        return feeds.read_pincode_sheet(self.spark, self.root)
+        return feeds.read_pincode_sheet(self.spark, self.folder("pincode_areas"))
 
     @cached_property
     def lookup(self) -> PincodeLookup:
         """The size-checked lookup, shared by every job of the session over the same, unchanged sheet."""
-        key = _sheet_key(self.spark, feeds.table_path(self.root, "pincode_areas"), self.cfg)
+        key = _sheet_key(self.spark, feeds.table_path(self.folder("pincode_areas"), "pincode_areas"), self.cfg)
         if key is None:
             return PincodeLookup.build(self.sheet, self.cfg)
         if key not in _LOOKUPS:
@@ -107,7 +117,7 @@ class Tables:
             # Staged rows all have a day on or after the start date; the others would be dropped anyway.
             return FX.logistics_facts(self.feed("logistics", start, end), self.lookup, self.cfg)
         # The logistics filter tests NULL fields itself, so rows without a day are read too.
-        rows = feeds.read_raw(self.spark, self.root, "shipment_updates").withColumn(
+        rows = self.raw("shipment_updates").withColumn(
             "order_date", feeds.feed_order_day("logistics")
         )
         if start is not None:
@@ -117,7 +127,7 @@ class Tables:
         return FX.logistics_facts(rows, self.lookup, self.cfg)
 
     def catalogue(self) -> DataFrame:
-        return FX.seller_catalogue(feeds.read_catalogue(self.spark, self.root, self.cfg), self.lookup)
+        return FX.seller_catalogue(feeds.read_catalogue(self.spark, self.folder("catalogue_listings"), self.cfg), self.lookup)
 
     def facts(self, feed: str) -> DataFrame:
         return {
@@ -329,7 +339,8 @@ def approx_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
 ORDER_FEEDS = ("b2c", "b2b", "voucher", "logistics")
 
 
-def _latest_parsed_b2c_day(t: Tables) -> dt.date | None:
+def latest_parsed_b2c_day(t: Tables) -> dt.date | None:
+    """The latest day that any retail line names, kept or not."""
     day = feeds.feed_order_day("b2c")
     return t.raw("b2c_order_lines").select(day.alias("d")).agg(F.max("d")).first()[0]
 
@@ -339,11 +350,15 @@ def data_quality_history(spark: SparkSession, root: str) -> DataFrame:
     return Q.data_quality_history(Tables(spark, root).raw("b2c_order_lines"))
 
 
+def day_to_report(t: Tables, day: dt.date | None = None) -> dt.date:
+    """``day``, or the latest day the retail feed holds."""
+    return day or latest_parsed_b2c_day(t) or dt.date.today() - dt.timedelta(days=1)
+
+
 def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | None = None) -> DataFrame:
     """The counters of one order day; by default the latest day the retail feed holds."""
     t = Tables(spark, root)
-    day = report_day or _latest_parsed_b2c_day(t) or dt.date.today() - dt.timedelta(days=1)
-    return Q.data_quality_report(t.raw("b2c_order_lines"), day)
+    return Q.data_quality_report(t.raw("b2c_order_lines"), day_to_report(t, report_day))
 
 
 def feed_freshness(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -374,7 +389,7 @@ def freshness_of(t: Tables, as_of: dt.date) -> DataFrame:
 
 def data_anchored_as_of(t: Tables) -> dt.date:
     """The morning after the latest retail order day: the run date of a nightly job on this data."""
-    latest = _latest_parsed_b2c_day(t) or dt.date.today()
+    latest = latest_parsed_b2c_day(t) or dt.date.today()
     return latest + dt.timedelta(days=1)
 
 

@@ -20,3 +20,17 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
     out = per_chunk.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
     return out.drop(count_col, "_chunk", "_copy")
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row (rows_added, rows_removed): how two versions of a table differ as multisets.
+
+    Rows are equal if all columns are, NULL being equal to NULL. Copies of a row
+    are counted on each side and only the difference of the counts is a change,
+    so their order and place do not matter, and equal rows are combined before
+    they move.
+    """
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    surplus = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_surplus"))
+    total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("bigint")
+    return surplus.agg(total(F.col("_surplus")).alias("rows_added"), total(-F.col("_surplus")).alias("rows_removed"))

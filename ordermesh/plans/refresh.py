@@ -30,6 +30,7 @@ from ordermesh.operators import marts as M
 from ordermesh.operators import quality as Q
 from ordermesh.operators import supply as SP
 from ordermesh.plans.journal import Journal
+from ordermesh.plans.publications import Publication, Publications, Table
 from ordermesh.sources import sinks
 
 _LOG = logging.getLogger(__name__)
@@ -41,6 +42,8 @@ FEED_OF_FACT = {
     "logistics_facts": "logistics",
 }
 
+AMBIGUOUS_REPORT = os.path.join("_reports", "enrichment_guard")
+
 # Order days that the nightly run writes and commits together.
 SLICE_DAYS = 366
 
@@ -249,6 +252,10 @@ def _once(journal: Journal, unit: str, produce) -> tuple[str, int]:
     return unit, rows
 
 
+class AmbiguousPincodeError(RuntimeError):
+    """Fact days met pincodes that the sheet lists more than once."""
+
+
 def report_ambiguous_pincodes(t: jobs.Tables, paths: dict[str, str], out: str) -> int:
     """Write the fact days whose lookup met a pincode listed twice in the sheet; warn if there are any.
 
@@ -256,7 +263,7 @@ def report_ambiguous_pincodes(t: jobs.Tables, paths: dict[str, str], out: str) -
     unchanged); the report says which feeds, days and roles are affected.
     """
     facts = {FEED_OF_FACT[name]: sinks.read_table(t.spark, path) for name, path in paths.items()}
-    path = os.path.join(out, "_reports", "enrichment_guard")
+    path = os.path.join(out, AMBIGUOUS_REPORT)
     sinks.publish(Q.enrichment_guard(t.sheet, facts, t.cfg), path)
     rows = sinks.read_table(t.spark, path).count()
     if rows:
@@ -264,32 +271,84 @@ def report_ambiguous_pincodes(t: jobs.Tables, paths: dict[str, str], out: str) -
     return rows
 
 
-def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date | None = None) -> list[tuple[str, int]]:
-    """Gate on feed freshness, then build and publish every fact and mart of ``profile`` under ``out``.
+def ambiguous_days(spark: SparkSession, out: str) -> dict[str, list[dt.date]]:
+    """The days of each feed that a run's report on ambiguous pincodes names."""
+    days: dict[str, list[dt.date]] = {}
+    for r in sinks.read_table(spark, os.path.join(out, AMBIGUOUS_REPORT)).select("feed", "order_date").distinct().collect():
+        days.setdefault(r["feed"], []).append(r["order_date"])  # at most one entry per feed and calendar day
+    return days
+
+
+def judge_days(t: jobs.Tables, paths: dict[str, str], out: str, journal: Journal, on_ambiguous: str) -> dict[str, str]:
+    """The fact tables that may go on, after checking every day's pincode lookup.
+
+    ``on_ambiguous`` says what happens to days that met a pincode listed more
+    than once: ``keep`` publishes them with a warning, ``drop_day`` leaves them
+    out of a copy of that feed's facts, ``stop`` ends the run. Days of other
+    feeds are not touched, and facts without such days are not copied.
+    """
+    if on_ambiguous not in ("keep", "drop_day", "stop"):
+        raise ValueError(f"unknown choice {on_ambiguous!r}")
+    _, found = _once(journal, "enrichment_guard_report", lambda: report_ambiguous_pincodes(t, paths, out))
+    if on_ambiguous == "keep" or not found:
+        return paths
+    if on_ambiguous == "stop":
+        journal.finish()  # the next run has to build these days again, with a mended sheet
+        raise AmbiguousPincodeError(f"{found} fact days and roles met ambiguous pincodes; see {os.path.join(out, AMBIGUOUS_REPORT)}")
+    days, kept = ambiguous_days(t.spark, out), dict(paths)
+    for table, path in paths.items():
+        if withheld := days.get(FEED_OF_FACT[table]):
+            kept[table] = os.path.join(out, "_unambiguous", table)
+            rest = FactStore(t.spark, paths).read(table).where(~F.col("order_date").isin(withheld))
+            _once(journal, f"{table}_unambiguous", lambda: write_fact(rest, kept[table], table) or FactStore(t.spark, kept).read(table).count())
+    return kept
+
+
+def nightly_run(t: jobs.Tables, out: str, profile: str = "prod", as_of: dt.date | None = None, on_ambiguous: str = "keep") -> list[tuple[str, int]]:
+    """Gate on feed freshness, then build every fact and mart of ``profile`` under ``out``.
 
     Raises :class:`ordermesh.operators.quality.StaleFeedError` before any
     write when a feed has no rows in the checked month. Completed fact days
     and tables are journalled in ``out``. After an interruption, running again
     into the same folder skips them; after a finished run, it replaces every
-    table with what the feeds hold now.
+    table with what the feeds hold now. ``on_ambiguous`` is that of
+    :func:`judge_days`.
     """
+    return [(name, table.rows) for name, table in _night(t, out, profile, as_of, on_ambiguous).items()]
+
+
+def _night(t: jobs.Tables, out: str, profile: str, as_of: dt.date | None, on_ambiguous: str) -> dict[str, Table]:
     Q.require_fresh(jobs.freshness_of(t, as_of or dt.date.today()))
     journal = Journal(t.spark, out)
-    paths = {table: os.path.join(out, table) for table in FACT_TABLES}
-    counts = [(table, write_fact_days(t, table, paths[table], journal)) for table in FACT_TABLES]
-    _once(journal, "enrichment_guard_report", lambda: report_ambiguous_pincodes(t, paths, out))
-    counts.append(_once(journal, "pincode_dim_load", lambda: load_pincode_dim(t, out).count()))
+    built = {table: os.path.join(out, table) for table in FACT_TABLES}
+    counts = {table: write_fact_days(t, table, built[table], journal) for table in FACT_TABLES}
+    paths = judge_days(t, built, out, journal, on_ambiguous)
+    counts |= {table: journal.table_rows(f"{table}_unambiguous") for table in FACT_TABLES if paths[table] != built[table]}
+    counts |= [_once(journal, "pincode_dim_load", lambda: load_pincode_dim(t, out).count())]
     if journal.table_rows("seller_catalogue") is None or journal.table_rows("monthly_providers") is None:
         for unit, rows in refresh_catalogue(t, out):
             if journal.table_rows(unit) is None:
                 journal.record_table(unit, rows)
-    counts += [(u, journal.table_rows(u)) for u in ("seller_catalogue", "monthly_providers")]
+    counts |= {u: journal.table_rows(u) for u in ("seller_catalogue", "monthly_providers")}
     marts = PROFILES[profile].marts
     pending = tuple(n for n in marts if journal.table_rows(n) is None)
     publish_marts(FactStore(t.spark, paths), t, pending, out, frozenset(marts) - set(pending), journal.record_table)
-    counts += [(n, journal.table_rows(n)) for n in marts]
+    counts |= {n: journal.table_rows(n) for n in marts}
     journal.finish()
-    return counts
+    folders = paths | {"pincode_dim_load": os.path.join(out, "pincode_dim")}
+    return {name: Table(folders.get(name, os.path.join(out, name)), rows) for name, rows in counts.items()}
+
+
+def publish_night(t: jobs.Tables, location: str, profile: str = "prod", as_of: dt.date | None = None, on_ambiguous: str = "stop") -> Publication:
+    """Build all tables of a night, then show them to the readers of ``location`` at once.
+
+    Until then, and if the night fails or stops midway, readers keep the whole
+    previous set. Running again for the same ``as_of`` resumes a stopped night.
+    Days with ambiguous pincodes stop the night unless ``on_ambiguous`` says otherwise.
+    """
+    as_of = as_of or dt.date.today()
+    store = Publications(t.spark, location)
+    return store.publish(as_of.isoformat(), _night(t, store.folder(as_of.isoformat()), profile, as_of, on_ambiguous))
 
 
 def rebuild_marts(t: jobs.Tables, facts_root: str, out: str, profile: str = "prod") -> list[tuple[str, int]]:
@@ -302,16 +361,47 @@ def rebuild_marts(t: jobs.Tables, facts_root: str, out: str, profile: str = "pro
 # ------------------------------------------------------------------ entry points over a table folder
 
 
-def full_refresh_etl(spark: SparkSession, root: str, profile: str = "prod", as_of: dt.date | None = None) -> DataFrame:
+def full_refresh_etl(spark: SparkSession, root: str, profile: str = "prod", as_of: dt.date | None = None, location: str | None = None) -> DataFrame:
     """The nightly run over ``root``: (table_name, rows) of every table published.
 
     Without ``as_of`` the run date is the morning after the latest retail
-    order day, as for a nightly run over this data.
+    order day, as for a nightly run over this data. The tables appear together
+    at ``location``, by default a new one; days with ambiguous pincodes are
+    published and reported.
     """
     t = jobs.Tables(spark, root)
-    out = sinks.run_folder(spark, "full_refresh_etl")
-    counts = nightly_run(t, out, profile, as_of or jobs.data_anchored_as_of(t))
-    return _counts_frame(spark, counts)
+    published = publish_night(t, location or sinks.run_folder(spark, "full_refresh_etl"), profile, as_of or jobs.data_anchored_as_of(t), "keep")
+    return _counts_frame(spark, [(name, table.rows) for name, table in published.tables.items()])
+
+
+def published_days(t: jobs.Tables, location: str, on_ambiguous: str = "stop") -> DataFrame:
+    """Publish the four fact tables at ``location`` and report every day: (feed, order_date, fact_rows, withheld, published_rows).
+
+    Days that met a pincode listed more than once in the sheet are withheld, or
+    stop the run before anything is published (see :func:`judge_days`).
+    """
+    store = Publications(t.spark, location)
+    out = store.folder("facts")
+    journal = Journal(t.spark, out)
+    built = {table: os.path.join(out, table) for table in FACT_TABLES}
+    for table, path in built.items():
+        write_fact_days(t, table, path, journal)
+    paths = judge_days(t, built, out, journal, on_ambiguous)
+    journal.finish()
+
+    def days(folders: dict[str, str]) -> DataFrame:
+        return Q.feed_day_counts({FEED_OF_FACT[table]: FactStore(t.spark, folders).read(table) for table in folders})
+
+    after = days(paths).withColumnRenamed("rows", "published_rows")
+    report = days(built).join(after, ["feed", "order_date"], "left").fillna(0, ["published_rows"]).checkpoint()
+    rows = {r["feed"]: r["n"] for r in report.groupBy("feed").agg(F.sum("published_rows").alias("n")).collect()}
+    store.publish("facts", {table: Table(path, rows.get(FEED_OF_FACT[table], 0)) for table, path in paths.items()})
+    return report.select("feed", "order_date", F.col("rows").alias("fact_rows"), (F.col("published_rows") == 0).alias("withheld"), "published_rows")
+
+
+def withhold_ambiguous_days(spark: SparkSession, root: str, location: str | None = None, on_ambiguous: str = "drop_day") -> DataFrame:
+    """Publish the facts of ``root`` without the days whose pincode lookup was ambiguous; one row per feed and day."""
+    return published_days(jobs.Tables(spark, root), location or sinks.run_folder(spark, "withhold_ambiguous_days"), on_ambiguous)
 
 
 def marts_only_refresh(spark: SparkSession, root: str, facts_root: str, profile: str = "prod") -> DataFrame:
@@ -430,12 +520,13 @@ def data_quality_history(spark: SparkSession, root: str, history: str | None = N
 def data_quality_report(spark: SparkSession, root: str, report_day: dt.date | None = None, history: str | None = None) -> DataFrame:
     """One day's counters, put into ``history`` (by default a new one) in place of an earlier report of that day.
 
-    Returns the whole history, one report per day.
+    Other days of the history stay as they are and are not returned.
     """
-    report = jobs.data_quality_report(spark, root, report_day)
+    day = jobs.day_to_report(jobs.Tables(spark, root), report_day)
+    report = jobs.data_quality_report(spark, root, day)
     history = history or os.path.join(sinks.run_folder(spark, "data_quality"), "history")
     sinks.replace_partitions(report, history, "ord_date")
-    return sinks.read_table(spark, history, like=report)
+    return sinks.read_table(spark, history, like=report).where(F.col("ord_date") == F.lit(day))
 
 
 def data_quality_trend(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:

@@ -256,8 +256,10 @@ def test_day_without_facts_is_cleared(spark, sf0001, tmp_path):
 def test_quality_history_accumulates(spark, sf0001, tmp_path):
     history = str(tmp_path / "history")
     days = [dt.date(2024, 7, 1), dt.date(2024, 7, 2), dt.date(2024, 7, 1)]
-    sizes = [refresh.data_quality_report(spark, sf0001, d, history).count() for d in days]
-    assert sizes[1] > sizes[0] > 0 and sizes[2] == sizes[1]
+    for day in days:
+        report = refresh.data_quality_report(spark, sf0001, day, history)
+        assert {r["ord_date"] for r in report.collect()} == {day}
+    assert {r["ord_date"] for r in spark.read.parquet(history).select("ord_date").distinct().collect()} == set(days)
 
 
 def test_damaged_staged_file_fails_unless_skipped(spark, sf0001, tmp_path):
