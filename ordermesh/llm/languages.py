@@ -37,24 +37,25 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class GramFilters:
-    """``table`` has one bit per language in each row; ``false_rate`` is each filter's chance of a false hit.
+    """Each of ``tables`` has one bit per language in each row, for up to 64 languages; ``false_rate`` is each filter's chance of a false hit.
 
     ``least_known`` is the share of n-grams that a text in one of the languages has in common with it at least.
     """
 
     languages: list[str]
-    table: np.ndarray
+    tables: list[np.ndarray]
     false_rate: np.ndarray
     least_known: float = 0.0
 
-    def containing(self, grams: np.ndarray) -> np.ndarray:
-        """For each gram hash, a bitmask of the languages that contain it."""
-        shift = np.uint64(64 - int(np.log2(len(self.table))))
-        masks = self.table[grams >> shift]
-        for _ in range(1, PROBES):
-            grams = grams * _ODD
-            masks = masks & self.table[grams >> shift]
-        return masks
+    def containing(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For each table and gram hash, a bitmask of the table's languages that contain it."""
+        for table in self.tables:
+            shift, h = np.uint64(64 - int(np.log2(len(table)))), grams
+            masks = table[h >> shift]
+            for _ in range(1, PROBES):
+                h = h * _ODD
+                masks = masks & table[h >> shift]
+            yield masks
 
 
 @cache
@@ -111,14 +112,13 @@ def fit(labelled: DataFrame, sample_rows: int = 400, text: str = "text", lang: s
     language when it occurs there more than once and at least a quarter as
     often as in the language that uses it most. How well a text must be known is
     measured on every fifth row of the sample, by filters learnt from the others.
+    Without labelled rows there are no filters, and every text is undetermined.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return GramFilters([], [], np.zeros(0))
     languages = sorted(sizes)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a row of the filter holds 64")
     share = F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, sample_rows / sizes[l]))])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     rows = chosen.toPandas()
@@ -141,26 +141,32 @@ def _learn(rows: pd.DataFrame, languages: list[str]) -> GramFilters:
     for i, (values, counts) in enumerate(found):
         rates[i, np.searchsorted(every, values)] = np.where(counts > 1, counts, 0) / max(1, counts.sum())
     member = (rates > 0) & (rates >= 0.25 * rates.max(0, initial=0))
-    width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
     slots = 1 << max(10, int(np.ceil(np.log2(8 * max(1, member.sum(1).max(initial=1))))))
-    table = np.zeros(slots, width)
     shift = np.uint64(64 - int(np.log2(slots)))
-    for i in range(len(languages)):
-        h = every[member[i]]
-        for _ in range(PROBES):
-            np.bitwise_or.at(table, h >> shift, width(1 << i))
-            h = h * _ODD
-    filled = np.array([((table >> width(i)) & width(1)).mean() for i in range(len(languages))])
-    return GramFilters(languages, table, filled**PROBES)
+    tables, filled = [], []
+    for first in range(0, len(languages), 64):
+        some = member[first : first + 64]
+        width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(some))
+        table = np.zeros(slots, width)
+        for i, own in enumerate(some):
+            h = every[own]
+            for _ in range(PROBES):
+                np.bitwise_or.at(table, h >> shift, width(1 << i))
+                h = h * _ODD
+        tables.append(table)
+        filled += [((table >> width(i)) & width(1)).mean() for i in range(len(some))]
+    return GramFilters(languages, tables, np.array(filled) ** PROBES)
 
 
 def _hits(values: list[str | None], filters: GramFilters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(corrected hits by language and text, each text's n-grams, whether it has a letter)."""
     hashes, owner, lettered = grams(values)
-    masks = filters.containing(hashes)
-    bit = masks.dtype.type
     total = np.bincount(owner, minlength=len(values))
-    hits = np.stack([np.bincount(owner[(masks >> bit(i)) & bit(1) == 1], minlength=len(values)) for i in range(len(filters.languages))])
+    hits = []
+    for masks in filters.containing(hashes):
+        bit = masks.dtype.type
+        hits += [np.bincount(owner[(masks >> bit(i)) & bit(1) == 1], minlength=len(values)) for i in range(min(64, len(filters.languages) - len(hits)))]
+    hits = np.array(hits).reshape(len(filters.languages), len(values))
     rate = filters.false_rate[:, None]
     return np.maximum(0, (hits - rate * total) / np.maximum(1e-9, 1 - rate)), total, lettered
 
@@ -168,6 +174,8 @@ def _hits(values: list[str | None], filters: GramFilters) -> tuple[np.ndarray, n
 def guess(values: list[str | None], filters: GramFilters) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(language, score, whether the text is in a language that the filters know) of each text."""
     real, total, lettered = _hits(values, filters)
+    if not filters.languages:
+        return [UNDETERMINED] * len(values), np.zeros(len(values)), lettered
     score = np.where(lettered, real.max(0) / np.maximum(real.sum(0), 1e-9), 0.0)
     names = np.where(lettered, np.array(filters.languages, object)[real.argmax(0)], UNDETERMINED)
     return names.tolist(), np.clip(score, 0, 1), lettered & (real.max(0) + GRANTED >= filters.least_known * total)
@@ -197,7 +205,8 @@ def keep_identified(docs: DataFrame, filters: GramFilters) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is in a language of the filters; a NULL ``lang`` becomes the prediction, all else stays.
 
     Rows with a NULL text or one without letters go, and those whose n-grams
-    hardly occur in any of the languages.
+    hardly occur in any of the languages. Filters without any language know no
+    foreign text, so they keep every text with a letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
