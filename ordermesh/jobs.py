@@ -54,7 +54,8 @@ class Tables:
     """Raw tables of one folder and the facts derived from them.
 
     ``staged`` optionally maps feeds to their day-partitioned staged copies
-    (see :func:`ordermesh.plans.refresh.stage_feeds`). A feed read from its
+    (see :func:`ordermesh.plans.refresh.stage_feeds` and
+    :class:`ordermesh.plans.intake.Intake`). A feed read from its
     staged copy filters on the ``order_date`` partition column, so a job over
     a range of days opens only those days' folders instead of parsing the
     order day of every raw line.
@@ -64,7 +65,7 @@ class Tables:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT, staged: dict[str, str] | None = None, roots: dict[str, str] | None = None
+        self, spark: SparkSession, root: str, cfg: EtlConfig = DEFAULT, staged: dict[str, str | tuple[str, ...]] | None = None, roots: dict[str, str] | None = None
     ):
         self.spark = spark
         self.root = root
@@ -375,7 +376,7 @@ def freshness_of(t: Tables, as_of: dt.date) -> DataFrame:
     lo, hi = Q.month_range(as_of)
     month_rows = {}
     for feed in ORDER_FEEDS:
-        if feed == "logistics":
+        if feed == "logistics" and feed not in t.staged:
             # A range on the stored timestamp, so Parquet statistics can skip row groups.
             nxt = hi + dt.timedelta(days=1)
             month_rows[feed] = t.raw("shipment_updates").where(

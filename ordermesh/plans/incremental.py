@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ordermesh import jobs
 from ordermesh.config import DEFAULT, FACT_TABLES, EtlConfig
 from ordermesh.operators import facts as FX
+from ordermesh.operators import marts as M
 from ordermesh.operators.geo import PincodeLookup, sized_broadcast, spread_null_key, unique_pincode_rows
-from ordermesh.plans.refresh import FACT_CLUSTER, FEED_OF_FACT, build_fact, write_fact
+from ordermesh.plans.refresh import FACT_CLUSTER, FEED_OF_FACT, MART_ORDER, FactStore, build_fact, write_fact
 from ordermesh.sources import sinks
 
 
@@ -93,6 +94,80 @@ def merge_late_lines(
     return touched
 
 
+# Daily marts of the retail facts that are kept current day by day.
+DAILY_MARTS = {"district_orders": M.district_orders, "category_orders": M.category_orders, "subcategory_orders": M.subcategory_orders}
+FINGERPRINTS = "run int, order_date date, lines bigint, total decimal(38,0), mixed bigint"
+
+
+def day_fingerprints(lines: DataFrame) -> DataFrame:
+    """(order_date, lines, total, mixed): sums of two hashes over each day's lines.
+
+    Every copy of a line adds to the sums and their order does not matter. A
+    NULL is hashed together with its place, so it cannot pass for another.
+    """
+    values = [x for c in lines.columns if c != "order_date" for x in (F.col(c), F.col(c).isNull())]
+    hashed = lines.select("order_date", F.xxhash64(*values).cast("decimal(20,0)").alias("a"), F.hash(*values).cast("bigint").alias("b"))
+    return hashed.groupBy("order_date").agg(F.count("*").alias("lines"), F.sum("a").cast("decimal(38,0)").alias("total"), F.sum("b").alias("mixed"))
+
+
+def refresh_changed_days(t: jobs.Tables, location: str) -> list[tuple[str, dt.date, int]]:
+    """Rebuild what depends on retail days whose lines changed, from facts to daily and monthly marts at ``location``.
+
+    Nobody names the days: each day's lines are compared with a fingerprint
+    stored by the last refresh. Returns (table, first day of the day or month,
+    its rows) for everything rewritten. Fingerprints are stored last, so a
+    refresh that stops midway is done again. The first refresh builds all days.
+    """
+    spark, log = t.spark, os.path.join(location, "_fingerprints")
+    now = day_fingerprints(FX.kept_order_lines(t.kept_feed("b2c"), t.cfg)).checkpoint()
+    try:
+        stored = spark.read.schema(FINGERPRINTS).parquet(log)
+    except AnalysisException:
+        stored = spark.createDataFrame([], FINGERPRINTS)
+    print_of = lambda: F.struct("lines", "total", "mixed")
+    before = stored.groupBy("order_date").agg(F.max_by(print_of(), "run").alias("old"))
+    both = now.select("order_date", print_of().alias("new")).join(before, "order_date", "full")
+    gone = F.col("new").isNull() & (F.col("old.lines") == 0)
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old")) & ~gone).checkpoint()
+    days = _day_list(changed.select("order_date"))  # calendar days
+    if not days:
+        return []
+
+    facts_path = os.path.join(location, "b2c_order_facts")
+    facts = build_fact(t, "b2c_order_facts", days[0], days[-1]).where(F.col("order_date").isin(days))
+    sinks.replace_days(sinks.day_layout(facts, "order_date", *FACT_CLUSTER["b2c_order_facts"]), facts_path, days)
+    written = FactStore(spark, {"b2c_order_facts": facts_path}).read("b2c_order_facts").where(F.col("order_date").isin(days))
+    for name, mart in DAILY_MARTS.items():
+        sinks.replace_days(sinks.day_layout(mart(written), "order_date", *MART_ORDER[name]), os.path.join(location, name), days)
+
+    months = sorted({d.replace(day=1) for d in days})
+    end = (months[-1] + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    in_months = lambda df: df.where(F.trunc("order_date", "month").isin(months))
+    monthly = M.monthly_district_orders(
+        in_months(spark.read.parquet(os.path.join(location, "district_orders"))),
+        M.b2b_district_orders(in_months(t.b2b_facts(months[0], end))),
+        M.voucher_district_orders(in_months(t.voucher_facts(months[0], end))),
+        M.logistics_district_orders(in_months(t.logistics_facts(months[0], end))),
+    ).withColumn("month_start", F.make_date("order_year", "order_month", F.lit(1)))
+    sinks.replace_days(monthly.hint("rebalance", "month_start"), os.path.join(location, "monthly_district_orders"), months, "month_start")
+
+    out = []
+    for name, column, periods in (("b2c_order_facts", "order_date", days), *((m, "order_date", days) for m in DAILY_MARTS), ("monthly_district_orders", "month_start", months)):
+        table = spark.read.parquet(os.path.join(location, name)).where(F.col(column).isin(periods))
+        rows = {r[0]: r[1] for r in table.groupBy(F.col(column).cast("date")).count().collect()}
+        out += [(name, p, rows.get(p, 0)) for p in periods]
+    none = F.lit(0)
+    run = (stored.agg(F.max("run")).first()[0] or 0) + 1
+    fingerprints = changed.select(F.lit(run).alias("run"), "order_date", *(F.coalesce(F.col(f"new.{c}"), none.cast(k)).alias(c) for c, k in (("lines", "bigint"), ("total", "decimal(38,0)"), ("mixed", "bigint"))))
+    fingerprints.coalesce(1).write.mode("append").parquet(log)
+    return out
+
+
+def changed_days_refresh(t: jobs.Tables, location: str) -> DataFrame:
+    """What :func:`refresh_changed_days` rewrote."""
+    return t.spark.createDataFrame(refresh_changed_days(t, location), "table_name string, period_start date, rows bigint")
+
+
 GEO_ROLES = {
     "delivery": ("delivery_pincode", ("delivery_district", "delivery_state", "delivery_state_code")),
     "seller": ("seller_pincode", ("seller_district", "seller_state", "seller_state_code")),

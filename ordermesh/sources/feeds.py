@@ -70,15 +70,20 @@ def read_feed(
 
 
 def read_staged_feed(
-    spark: SparkSession, path: str, feed: str, start: dt.date | None = None, end: dt.date | None = None, ignore_corrupt: bool = False
+    spark: SparkSession, path: str | tuple[str, ...], feed: str, start: dt.date | None = None, end: dt.date | None = None, ignore_corrupt: bool = False
 ) -> DataFrame:
     """A feed's staged copy (raw rows in ``order_date=`` folders), limited to ``[start, end]``.
 
+    ``path`` is its folder, or several batch folders side by side.
+
     The bounds are partition filters: folders outside them are never opened.
     An unreadable file fails the read unless ``ignore_corrupt`` asks to skip it.
     """
     schema = T.StructType(schemas.RAW_TABLES[schemas.FEED_TABLES[feed]].fields + [T.StructField("order_date", T.DateType())])
-    df = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower()).schema(schema).parquet(path)
+    if not path:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("ignoreCorruptFiles", str(ignore_corrupt).lower()).schema(schema)
+    df = reader.parquet(path) if isinstance(path, str) else reader.option("basePath", os.path.dirname(path[0])).parquet(*path).select(*schema.names)
     if start is not None:
         df = df.where(F.col("order_date") >= F.lit(start))
     if end is not None:
