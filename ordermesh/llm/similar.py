@@ -5,14 +5,16 @@ differ in few shingles for their size. Sets are tagged by size band, so that
 similar ones share a tag; per tag the shingle domain is partitioned, each part
 into three sub-parts, and every choice of two sub-parts gives a
 signature: a hash of the set's shingles in them. With more than half as many parts as
-shingles may differ, one part holds at most one difference, and the signature
-that leaves out its sub-part is equal. So no similar pair is missed.
+shingles may differ, some parts hold at most one difference, and the signatures
+that leave out its sub-part are equal. A signature that covers few shingles is
+shared by chance, so each set drops those it can spare: some equal signature
+always covers more. So no similar pair is missed, and few others meet.
 
 Copies of one set are a class and count once. The documents behind one
 signature form the group of a hub, the first among them. A group is compared by
-sketches first: the sets' shingles counted in 256 bins, whose differences can
-only be fewer than those of the sets, so they rule out pairs safely. What they
-leave forms families, in which components are grown from bit-marked whole sets.
+sketches first: the sets' shingles counted in bins, more for larger sets, whose
+differences can only be fewer than those of the sets, so they rule out pairs
+safely. What they leave forms families, in which components are grown from bit-marked whole sets.
 Neither step lists pairs, and a group or family larger than a task should hold
 is cut into slices that are compared two by two.
 """
@@ -33,10 +35,14 @@ from ordermesh.sources import sinks
 
 #: Sub-parts of a part of the shingle domain; a signature leaves out one.
 SUBPARTS = 3
-#: Bins of a sketch.
-BINS = 256
-#: Sketches of a group, and shingles of a family, that one task compares.
-GROUP_SKETCHES, FAMILY_SHINGLES = 3_000, 3_000_000
+#: Possible differences for each part beyond those that the guarantee needs; more parts let sets drop more signatures.
+SPARED = 16
+#: Bins of the smallest sketch, and shingles of a bin in larger ones.
+BINS, BIN_SHINGLES = 256, 4
+#: Sketches of a group, each of up to ``SKETCH_BYTES``, and shingles of a family, that one task compares.
+GROUP_SKETCHES, SKETCH_BYTES, FAMILY_SHINGLES = 3_000, 4_096, 3_000_000
+#: Tasks over which the rows of a large group are spread while it is cut.
+PLACES = 16
 #: Distinct sets a task remembers in order to give the signatures of copies once.
 REMEMBERED = 1_000_000
 
@@ -67,7 +73,14 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 
 
 def signatures(sets: Ragged, percent: int) -> Ragged:
-    """Every set's signatures. Sets so small that only equal ones are similar have none."""
+    """Every set's signatures. Sets so small that only equal ones are similar have none.
+
+    A similar set leaves at least ``equal`` parts of a set with one difference
+    or none. So of the parts, ordered by the fewest shingles that a signature of
+    theirs covers, one of the first ``equal`` or a later one has an equal
+    signature, and the set drops signatures that cover less than the last of
+    those. The other set drops by its own bound; the lower of the two holds for both.
+    """
     sizes = np.diff(sets.offsets)
     bands = size_bands(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(bands, sizes)
@@ -77,29 +90,51 @@ def signatures(sets: Ragged, percent: int) -> Ragged:
         tag = own + step
         # |a ^ b| <= (1 - t) / (1 + t) * (|a| + |b|), and no size exceeds the band's last
         differing = (100 - percent) * 2 * bands[tag] // (100 + percent)
-        parts = np.where((differing > 0) & (sizes > 0), (differing + 2) // 2, 0)
+        parts = np.where((differing > 0) & (sizes > 0), differing // 2 + 1 + differing // SPARED, 0)
         first = np.concatenate([[0], np.cumsum(parts)])
         text = np.repeat(np.arange(len(sizes)), np.where(parts > 0, sizes, 0))
-        kept = np.repeat(parts > 0, sizes)
-        h = spread[kept]
+        h = spread[np.repeat(parts > 0, sizes)]
         part = (h >> np.uint64(32)).astype(np.int64) % parts[text]
         sub = (h & np.uint64(0xFFFFFFFF)).astype(np.int64) % SUBPARTS
-        sums = np.zeros((first[-1], SUBPARTS), np.uint64)
-        np.add.at(sums, (first[text] + part, sub), texts.mixed(h))
+        place = (first[text] + part) * SUBPARTS + sub
+        sums = np.zeros(first[-1] * SUBPARTS, np.uint64)
+        np.add.at(sums, place, texts.mixed(h))
+        sums = sums.reshape(-1, SUBPARTS)
+        held = np.bincount(place, minlength=first[-1] * SUBPARTS).reshape(-1, SUBPARTS)
+        covered = held.sum(1)[:, None] - held
         owner = np.repeat(np.arange(len(sizes)), parts)
-        place = ((tag[owner] << 32) + (np.arange(first[-1]) - first[owner]) * SUBPARTS)[:, None] + np.arange(SUBPARTS)
-        found.append(texts.mixed(sums.sum(1, dtype=np.uint64)[:, None] - sums + texts.mixed(place.astype(np.uint64))).ravel())
-        owners.append(np.repeat(owner, SUBPARTS))
+
+        fewest = covered.min(1)
+        partner = np.minimum(sizes * 100 // percent, bands[tag])
+        equal = parts - (100 - percent) * (sizes + partner) // (100 + percent) // 2
+        ordered = fewest[np.lexsort((fewest, owner))]
+        signed = parts > 0
+        least = np.zeros(len(sizes), np.int64)
+        least[signed] = ordered[(first[:-1] + equal - 1)[signed]]
+        kept = covered >= least[owner][:, None]
+
+        tagged = ((tag[owner] << 32) + (np.arange(first[-1]) - first[owner]) * SUBPARTS)[:, None] + np.arange(SUBPARTS)
+        found.append(texts.mixed(sums.sum(1, dtype=np.uint64)[:, None] - sums + texts.mixed(tagged.astype(np.uint64)))[kept])
+        owners.append(np.repeat(owner, kept.sum(1)))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return Ragged(np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)))
 
 
-def sketches(sets: Ragged) -> np.ndarray:
-    """Every set's number of shingles in each bin, 255 at most."""
-    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets))
-    counts = np.bincount(owner * BINS + (sets.values >> np.uint64(56)).astype(np.int64), minlength=len(sets) * BINS)
-    return np.minimum(counts, 255).astype(np.uint8).reshape(len(sets), BINS)
+def sketches(sets: Ragged) -> Ragged:
+    """Every set's number of shingles in each bin, 255 at most; a set has a power of two of bins."""
+    sizes = np.diff(sets.offsets)
+    bits = np.ceil(np.log2(np.maximum(sizes / BIN_SHINGLES, BINS))).astype(np.uint64)
+    offsets = np.concatenate([[0], np.cumsum(1 << bits.astype(np.int64))])
+    bins = (sets.values >> np.repeat(np.uint64(64) - bits, sizes)).astype(np.int64)
+    counts = np.bincount(np.repeat(offsets[:-1], sizes) + bins, minlength=offsets[-1])
+    return Ragged(np.minimum(counts, 255).astype(np.uint8), offsets)
+
+
+def folded(drawn: list[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length, that of the smallest."""
+    width = min(map(len, drawn))
+    return np.stack([np.minimum(np.frombuffer(x, np.uint8).reshape(width, -1).sum(1, dtype=np.int64), 255).astype(np.uint8) for x in drawn])
 
 
 def sketched_families(drawn: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -126,9 +161,11 @@ def sketched_families(drawn: np.ndarray, sizes: np.ndarray, percent: int) -> np.
 
 def _sliced(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
     """Adds (low, high), the pair of slices that a task compares; a group of one slice has the pair (0, 0)."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).alias("slices"))
-    cut = rows.join(sizes, group).withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-    others = F.expr("CASE WHEN slices <= 1 THEN array(0L) ELSE filter(sequence(0L, slices - 1), s -> s <> slice) END")
+    large = rows.groupBy(group).agg(F.ceil(F.sum(weight) / most).alias("slices")).where("slices > 1")
+    large = large.withColumn("place", F.explode(F.expr(f"sequence(0L, {PLACES - 1}L)")))
+    cut = rows.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))).join(large, [group, "place"], "left")
+    cut = cut.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(PLACES)), "slices"))
+    others = F.expr("CASE WHEN slices IS NULL THEN array(0L) ELSE filter(sequence(0L, slices - 1), s -> s <> slice) END")
     return cut.withColumn("other", F.explode(others)).select(*rows.columns, F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
 
 
@@ -182,7 +219,8 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         for part in texts.parts(batches):
             sets = shingle_sets(part.column("text"), size)
             n = np.diff(sets.offsets)
-            drawn = pa.array([x.tobytes() for x in sketches(sets)], pa.binary())
+            own = sketches(sets)
+            drawn = pa.array([own[i].tobytes() for i in range(len(own))], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(set_hashes(sets), mask=n == 0), drawn], ["doc_id", "n_shingles", "set", "sketch"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +263,7 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["doc_id"].to_numpy()
-        drawn = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(ids), BINS)
-        roots = sketched_families(drawn, rows["n_shingles"].to_numpy(), percent)
+        roots = sketched_families(folded(rows["sketch"].tolist()), rows["n_shingles"].to_numpy(), percent)
         apart = roots != np.arange(len(ids))
         return pd.DataFrame({"a": ids[apart], "b": ids[roots[apart]]})
 
@@ -241,8 +278,9 @@ def join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     classes = described.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).checkpoint()
 
     signed = docs.mapInArrow(sign, "signature bigint, set bigint").repartition("signature").sortWithinPartitions("signature", "set")
-    groups = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct().join(classes.select("set", "doc_id"), "set").select("hub", "doc_id").checkpoint()
-    sketched = _sliced(groups, "hub", F.lit(1), GROUP_SKETCHES).join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    groups = signed.mapInArrow(hubs, "set bigint, hub bigint").distinct().join(classes.select("set", "doc_id", "n_shingles"), "set").select("hub", "doc_id", "n_shingles").checkpoint()
+    weight = F.greatest(F.lit(1), F.col("n_shingles") * 2 / (BIN_SHINGLES * SKETCH_BYTES))
+    sketched = _sliced(groups, "hub", weight, GROUP_SKETCHES).join(classes.select("doc_id", "sketch"), "doc_id")
     families = graphs.components(sketched.groupBy("hub", "low", "high").applyInPandas(gather, "a bigint, b bigint"))
 
     members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(classes.select("doc_id", "set", "n_shingles"), "doc_id")
