@@ -329,12 +329,6 @@ def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
     return I.seller_concentration(t.b2c_facts(), latest_b2c_day(t), t.cfg)
 
 
-def approx_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
-    """Seller concentration from approximate per-provider distinct order counts."""
-    t = Tables(spark, root)
-    return I.seller_concentration(t.b2c_facts(), latest_b2c_day(t), t.cfg, approximate=True)
-
-
 # ------------------------------------------------------------------ quality and coverage
 
 ORDER_FEEDS = ("b2c", "b2b", "voucher", "logistics")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,44 +250,43 @@ CONCENTRATION_SCHEMA = T.StructType(
 )
 
 
-def seller_concentration(
-    b2c_facts: DataFrame, anchor: dt.date | None, cfg: EtlConfig = DEFAULT, approximate: bool = False, rsd: float = 0.02
-) -> DataFrame:
+def seller_concentration(b2c_facts: DataFrame, anchor: dt.date | None, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Share of providers that together hold at most 80% of the latest month's distinct orders.
 
     Providers are ranked by distinct orders, descending; a provider's running
     sum includes every provider with at least as many orders, so ties pass or
     fail together. The window runs over the histogram of per-provider order
-    counts (a few hundred rows at most), never over providers or orders. With
-    ``approximate`` the per-provider and total counts are HyperLogLog
-    estimates, which avoids the exact-distinct shuffle.
+    counts (a few hundred rows at most), never over providers or orders.
     """
     spark = b2c_facts.sparkSession
     if anchor is None:
         return spark.createDataFrame([], CONCENTRATION_SCHEMA)
-    month_start = anchor.replace(day=1)
-    month = b2c_facts.where(F.col("order_date").between(F.lit(month_start), F.lit(anchor)))
-
-    if approximate:
-        totals = month.agg(
-            F.approx_count_distinct("network_order_id", rsd).alias("total"), F.min("order_date").alias("first_day")
-        ).first()
-        per_provider = month.groupBy("provider_key").agg(F.approx_count_distinct("network_order_id", rsd).alias("n"))
-    else:
-        # The month's distinct (provider, order) pairs, computed and checkpointed once: the total
-        # and the per-provider counts both read them instead of rebuilding the facts.
-        work_root(spark)
-        pairs = (
-            month.groupBy("provider_key", "network_order_id")
-            .agg(F.min("order_date").alias("first_day"))
-            .checkpoint(eager=True)
-        )
-        totals = pairs.agg(F.count_distinct("network_order_id").alias("total"), F.min("first_day").alias("first_day")).first()
-        per_provider = pairs.groupBy("provider_key").agg(F.count("network_order_id").alias("n"))
+    month = b2c_facts.where(F.col("order_date").between(F.lit(anchor.replace(day=1)), F.lit(anchor)))
+    # The month's distinct (provider, order) pairs, computed and checkpointed once: the total
+    # and the per-provider counts both read them instead of rebuilding the facts.
+    work_root(spark)
+    pairs = month.groupBy("provider_key", "network_order_id").agg(F.min("order_date").alias("first_day")).checkpoint(eager=True)
+    totals = pairs.agg(F.count_distinct("network_order_id").alias("total"), F.min("first_day").alias("first_day")).first()
+    return _concentration(pairs.groupBy("provider_key").agg(F.count("network_order_id").alias("n")), totals, anchor, cfg)
+
+
+def sketched_seller_concentration(daily: DataFrame, anchor: dt.date | None, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """:func:`seller_concentration` estimated from (order_date, provider_key, sketch), the sketched orders of each day."""
+    spark = daily.sparkSession
+    if anchor is None:
+        return spark.createDataFrame([], CONCENTRATION_SCHEMA)
+    month = daily.where(F.col("order_date").between(F.lit(anchor.replace(day=1)), F.lit(anchor)))
+    work_root(spark)
+    merged = month.groupBy("provider_key").agg(F.hll_union_agg("sketch").alias("sketch"), F.min("order_date").alias("first_day")).checkpoint(eager=True)
+    totals = merged.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("total"), F.min("first_day").alias("first_day")).first()
+    return _concentration(merged.select("provider_key", F.hll_sketch_estimate("sketch").alias("n")), totals, anchor, cfg)
+
+
+def _concentration(per_provider: DataFrame, totals: Row, anchor: dt.date, cfg: EtlConfig) -> DataFrame:
     total = int(totals["total"] or 0)
     first_day = totals["first_day"]
     if first_day is None:
-        return spark.createDataFrame([], CONCENTRATION_SCHEMA)
+        return per_provider.sparkSession.createDataFrame([], CONCENTRATION_SCHEMA)
 
     histogram = per_provider.groupBy("n").agg(
         F.count(F.lit(1)).alias("groups"), F.count("provider_key").alias("named_groups")

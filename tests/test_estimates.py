@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ordermesh import jobs
 from ordermesh.operators import forecast as FC
 from ordermesh.operators import marts as M
+from ordermesh.plans import activity
 
 
 def test_approx_distinct_within_5_percent(spark, sf001):
@@ -93,7 +94,7 @@ def test_assignment_latency_against_brute_force(spark, sf001):
 
 def test_approx_concentration_within_tolerance(spark, sf001):
     exact = jobs.seller_concentration(spark, sf001).first()
-    approx = jobs.approx_seller_concentration(spark, sf001).first()
+    approx = activity.approx_seller_concentration(spark, sf001).first()
     assert approx["current_period"] == exact["current_period"]
     e, a = exact["percentage_of_providers_meeting_80p"], approx["percentage_of_providers_meeting_80p"]
     assert abs(a - e) <= max(0.05 * abs(e), 1.0)
