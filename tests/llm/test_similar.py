@@ -56,3 +56,12 @@ def test_groups_larger_than_a_task_are_cut(spark, monkeypatch):
     rows = [(k, " ".join(words[k * 4 : k * 4 + 100])) for k in range(60)] + [(100 + k, " ".join(f"v{k}x{i}" for i in range(100))) for k in range(20)]
     got = {r["doc_id"]: r["component_id"] for r in similar.join(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got == {k: 0 for k in range(60)} | {100 + k: 100 + k for k in range(20)}
+
+
+def test_rows_link_by_text_whatever_their_ids(spark):
+    """Ids that come again with another text, and a row without an id between two others."""
+    text = lambda name, first: " ".join(f"{name}{i}" for i in range(first, first + 100))
+    rows = [(5, text("a", 0)), (5, text("b", 0)), (3, text("b", 4)), (9, text("a", 4)), (3, text("c", 0)), (7, text("d", 0)), (None, text("d", 8)), (8, text("d", 16)), (None, text("e", 0))]
+    got = [(r["doc_id"], r["n_shingles"], r["component_id"]) for r in similar.join(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    want = [(5, 5), (5, 3), (3, 3), (9, 5), (3, 3), (7, 7), (None, 7), (8, 7), (None, None)]
+    assert sorted(got, key=str) == sorted(((i, 96, c) for i, c in want), key=str)
