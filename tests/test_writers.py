@@ -127,6 +127,20 @@ def test_streamed_facts_survive_a_restart(spark, sf0001, tmp_path):
     _same(again.select(*expected.columns), expected)
 
 
+def test_streams_write_one_file_per_day_and_batch(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    landings = {}
+    for table in ("b2c_order_lines", "shipment_updates"):
+        landings[table] = str(tmp_path / table)
+        t.raw(table).repartition(2).write.parquet(landings[table])
+    streams.stream_district_orders(spark, landings["b2c_order_lines"], t.sheet, str(tmp_path / "district"), files_per_batch=1)
+    streams.stream_logistics_facts(spark, landings["shipment_updates"], t.sheet, str(tmp_path / "logistics"), files_per_batch=1)
+    streams.stream_feed_quality(spark, landings["b2c_order_lines"], str(tmp_path / "quality"), files_per_batch=1)
+    for log in ("district/fact_log", "district/district_log", "logistics/fact_log", "quality/counter_log"):
+        files = list((tmp_path / log).glob("*/*/*.parquet"))
+        assert files and len(files) == len({f.parent for f in files}), log
+
+
 def test_summary_records_are_json_arrays(spark, sf0001):
     import json
 
