@@ -190,6 +190,13 @@ def test_pieces_round_trip(spark):
     assert all(back[r["doc_id"]]["text"] == (r["text"] or "") for r in docs.collect())
 
 
+def test_remembered_words_stay_few():
+    own = pieces.Encoder(pieces.read_model())
+    for start in range(0, 360_000, 30_000):
+        own.encode([" ".join(f"w{n:09}" for n in range(start, start + 30_000))])  # made-up words, each seen once
+    assert sum(map(len, own.known)) < 2_500_000
+
+
 def test_chunks_give_the_ids_of_the_tokenizer(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     expected = sentencepiece.SentencePieceProcessor(model_file=path).encode
