@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,39 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFram
     return out.drop(count_col, "_chunk", "_copy")
 
 
+def day_fingerprints(lines: DataFrame) -> DataFrame:
+    """(order_date, lines, total, mixed): sums of two hashes over each day's lines.
+
+    Every copy of a line adds to the sums and their order does not matter. A
+    NULL is hashed together with its place, so it cannot pass for another.
+    """
+    values = [x for c in lines.columns if c != "order_date" for x in (F.col(c), F.col(c).isNull())]
+    hashed = lines.select("order_date", F.xxhash64(*values).cast("decimal(20,0)").alias("a"), F.hash(*values).cast("bigint").alias("b"))
+    return hashed.groupBy("order_date").agg(F.count("*").alias("lines"), F.sum("a").cast("decimal(38,0)").alias("total"), F.sum("b").alias("mixed"))
+
+
+def changed_days(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> dict[str, list[dt.date | None]]:
+    """For every table of ``after``, the values of ``order_date`` whose rows are not those of ``before``.
+
+    Both hold the same tables. Each is read once and nothing but one row per day and table is moved.
+    """
+    prints = [day_fingerprints(df).select(F.lit(name).alias("name"), "*") for side in (before, after) for name, df in side.items()]
+    if not prints:
+        return {}
+    every = reduce(DataFrame.unionByName, prints)
+    changed = every.groupBy(*every.columns).count().where("count = 1").select("name", "order_date").distinct()
+    days: dict[str, list[dt.date | None]] = {name: [] for name in after}
+    for r in changed.collect():  # at most one row per table and calendar day
+        days[r["name"]].append(r["order_date"])
+    return days
+
+
+def on_days(df: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """The rows of ``df`` on the given days; None stands for rows without a day."""
+    dated = F.col("order_date").isin([d for d in days if d is not None])
+    return df.where(dated | F.col("order_date").isNull() if None in days else dated)
+
+
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row (rows_added, rows_removed): how two versions of a table differ as multisets.
 

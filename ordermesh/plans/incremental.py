@@ -21,6 +21,7 @@ from ordermesh.config import DEFAULT, FACT_TABLES, EtlConfig
 from ordermesh.operators import facts as FX
 from ordermesh.operators import marts as M
 from ordermesh.operators.geo import PincodeLookup, sized_broadcast, spread_null_key, unique_pincode_rows
+from ordermesh.operators.rows import day_fingerprints
 from ordermesh.plans.refresh import FACT_CLUSTER, FEED_OF_FACT, MART_ORDER, FactStore, build_fact, write_fact
 from ordermesh.sources import sinks
 
@@ -99,17 +100,6 @@ DAILY_MARTS = {"district_orders": M.district_orders, "category_orders": M.catego
 FINGERPRINTS = "run int, order_date date, lines bigint, total decimal(38,0), mixed bigint"
 
 
-def day_fingerprints(lines: DataFrame) -> DataFrame:
-    """(order_date, lines, total, mixed): sums of two hashes over each day's lines.
-
-    Every copy of a line adds to the sums and their order does not matter. A
-    NULL is hashed together with its place, so it cannot pass for another.
-    """
-    values = [x for c in lines.columns if c != "order_date" for x in (F.col(c), F.col(c).isNull())]
-    hashed = lines.select("order_date", F.xxhash64(*values).cast("decimal(20,0)").alias("a"), F.hash(*values).cast("bigint").alias("b"))
-    return hashed.groupBy("order_date").agg(F.count("*").alias("lines"), F.sum("a").cast("decimal(38,0)").alias("total"), F.sum("b").alias("mixed"))
-
-
 def refresh_changed_days(t: jobs.Tables, location: str) -> list[tuple[str, dt.date, int]]:
     """Rebuild what depends on retail days whose lines changed, from facts to daily and monthly marts at ``location``.
 

@@ -13,6 +13,7 @@ Old folders stay until the storage's own retention rules remove them.
 from __future__ import annotations
 
 import os
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordermesh import schemas
-from ordermesh.operators.rows import count_changes
+from ordermesh.operators.rows import changed_days, count_changes, on_days
 
 LOG = "publication bigint, night string, follows bigint, table_name string, path string, rows bigint"
 
@@ -100,15 +101,20 @@ class Publications:
 
         Rows are compared over all columns, and every copy of a repeated row
         counts. A table that ``old`` lacks is all new; a folder that both name is unchanged.
+        Of tables with an ``order_date``, only days whose fingerprints differ are compared row by row.
         """
-        parts = []
+        before, after = {}, {}
         for name, table in new.tables.items():
-            after = self.read(name, new)
-            before = self.read(name, old) if name in old.tables else after.limit(0)
+            after[name] = self.read(name, new)
+            before[name] = self.read(name, old) if name in old.tables else after[name].limit(0)
             if name in old.tables and old.tables[name].path == table.path:
-                before = after = after.limit(0)
-            parts.append(count_changes(before, after).selectExpr(f"'{name}' AS table_name", f"{table.rows}L AS rows", "rows_added", "rows_removed"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+                before[name] = after[name] = after[name].limit(0)
+        rebuilt = [name for name in after if name in old.tables and old.tables[name].path != new.tables[name].path]
+        dated = [name for name in rebuilt if "order_date" in after[name].columns and len(after[name].columns) > 1]
+        for name, days in changed_days({n: before[n] for n in dated}, {n: after[n] for n in dated}).items():
+            before[name], after[name] = on_days(before[name], days), on_days(after[name], days)
+        parts = [
+            count_changes(before[name], after[name]).selectExpr(f"'{name}' AS table_name", f"{table.rows}L AS rows", "rows_added", "rows_removed")
+            for name, table in new.tables.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)

@@ -1,12 +1,14 @@
 """Publishing sets of tables at once, taking them back and holding days back; deliveries are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermesh import jobs
 from ordermesh.operators import quality as Q
 from ordermesh.operators.rows import count_changes
-from ordermesh.plans import refresh
+from ordermesh.plans import publications, refresh
 from ordermesh.plans.publications import Publications, Table
 
 
@@ -39,6 +41,19 @@ def test_changes_count_every_copy_and_match_nulls(spark):
     assert tuple(count_changes(before.limit(0), before.limit(0)).first()) == (0, 0)
 
 
+def test_only_changed_days_are_compared_row_by_row(spark, tmp_path, monkeypatch):
+    store, day = Publications(spark, str(tmp_path)), lambda n: dt.date(2024, 1, n) if n else None
+    versions = {"old": [(day(1), "a"), (day(1), "a"), (day(2), None), (None, "x"), (day(4), "e")], "new": [(day(1), "a"), (day(1), "a"), (day(2), "b"), (day(2), "b"), (None, "x"), (None, "x")]}
+    sets = []
+    for night, lines in versions.items():
+        spark.createDataFrame(lines, "order_date date, v string").write.parquet(f"{tmp_path}/{night}")
+        sets.append(store.publish(night, {"lines": Table(f"{tmp_path}/{night}", len(lines))}))
+    compared = []
+    monkeypatch.setattr(publications, "count_changes", lambda before, after: compared.append((before, after)) or count_changes(before, after))
+    assert [tuple(r) for r in store.changes(*sets).collect()] == [("lines", 6, 3, 2)]
+    assert {r["order_date"] for df in compared[0] for r in df.collect()} == {day(2), day(4), None}
+
+
 def test_a_night_replaces_all_tables_at_once_and_can_be_taken_back(spark, sf0001, shortened, tmp_path, monkeypatch):
     t, location = jobs.Tables(spark, sf0001), str(tmp_path / "published")
     as_of, store = jobs.data_anchored_as_of(t), Publications(spark, location)
