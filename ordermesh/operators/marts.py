@@ -11,8 +11,9 @@ look alike but count differently, each as the dashboard defines it:
 * ``subcategory_orders`` is one aggregation over fact rows;
 * the logistics marts count shipments (or linked retail orders) the same way.
 
-Every multi-step mart keys its first step on the order (or shipment) id, so a
-hot lane never lands in a single task: later steps combine map-side first.
+Every multi-step mart first brings the rows of a day and lane together, so that
+all its steps follow one shuffle. A task holds single lanes of single days, and
+sorts on disk what does not fit in memory.
 """
 
 from __future__ import annotations
@@ -72,6 +73,11 @@ LANE_OUTPUT = (
 )
 
 
+def _by_lane(facts: DataFrame) -> DataFrame:
+    """``facts`` shuffled by day and lane, which every step of a mart groups by."""
+    return facts.repartition("order_date", *LANE)
+
+
 def _distinct_pincodes(c: str) -> Column:
     """Distinct non-NULL pincodes of one order, a handful at most, as a set merged map-side."""
     return F.size(F.collect_set(c))
@@ -79,7 +85,7 @@ def _distinct_pincodes(c: str) -> Column:
 
 def district_orders(b2c_facts: DataFrame) -> DataFrame:
     """Daily retail orders per district lane, with pincodes, items and locality counts."""
-    per_order = b2c_facts.groupBy("order_date", *GEO_SIX, "network_order_id").agg(
+    per_order = _by_lane(b2c_facts).groupBy("order_date", *GEO_SIX, "network_order_id").agg(
         _distinct_pincodes("delivery_pincode").alias("pincodes"),
         F.sum("total_items").alias("items"),
     )
@@ -103,7 +109,7 @@ def district_orders(b2c_facts: DataFrame) -> DataFrame:
 
 def category_orders(b2c_facts: DataFrame) -> DataFrame:
     """Daily retail orders per category label and lane, by distinct orders and pincodes."""
-    facts = b2c_facts.withColumn("category", F.col("consolidated_categories"))
+    facts = _by_lane(b2c_facts).withColumn("category", F.col("consolidated_categories"))
     per_order = facts.groupBy("order_date", "category", *GEO_SIX, "network_order_id").agg(
         F.max("delivery_pincode").alias("pincode"),
         F.sum("total_items").alias("items"),
@@ -188,7 +194,8 @@ def shipment_key() -> Column:
 def logistics_district_orders(logistics_facts: DataFrame) -> DataFrame:
     """Daily shipments per pick-up-to-delivery lane, with pincodes and locality counts."""
     per_shipment = (
-        logistics_facts.withColumn("shipment", shipment_key())
+        _by_lane(logistics_facts)
+        .withColumn("shipment", shipment_key())
         .groupBy("order_date", *GEO_SIX, "shipment")
         .agg(_distinct_pincodes("delivery_pincode").alias("pincodes"))
     )
@@ -212,7 +219,7 @@ def logistics_district_orders(logistics_facts: DataFrame) -> DataFrame:
 
 def logistics_category_orders(logistics_facts: DataFrame) -> DataFrame:
     """Daily shipped retail orders per retail category and lane, with distinct items and pincodes."""
-    facts = logistics_facts.withColumn("category", F.col("network_retail_order_category"))
+    facts = _by_lane(logistics_facts).withColumn("category", F.col("network_retail_order_category"))
     per_order = facts.groupBy("order_date", "category", *GEO_SIX, "network_retail_order_id").agg(
         F.max("delivery_pincode").alias("pincode"),
         F.count_distinct("item_id").alias("items"),

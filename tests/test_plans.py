@@ -1,6 +1,7 @@
 """Physical plan checks: the sheet is broadcast, no Python runs per row, scans read only what they need."""
 
 from ordermesh import jobs
+from ordermesh.operators import marts as M
 
 
 def _plan(df) -> str:
@@ -44,3 +45,13 @@ def test_oversized_sheet_falls_back_to_shuffle_join_with_same_rows(spark, sf0001
     assert "xxhash64" in _plan(shuffled)
     broadcast = jobs.Tables(spark, sf0001).b2c_facts()
     assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+
+
+def test_lane_marts_are_shuffled_once(spark, sf0001, tmp_path):
+    t = jobs.Tables(spark, sf0001)
+    stored = {}
+    for name, df in {"b2c": t.b2c_facts(), "logistics": t.logistics_facts()}.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+        stored[name] = spark.read.parquet(f"{tmp_path}/{name}")
+    for mart in (M.district_orders(stored["b2c"]), M.category_orders(stored["b2c"]), M.logistics_district_orders(stored["logistics"])):
+        assert _plan(mart).count("Exchange hashpartitioning") == 1
