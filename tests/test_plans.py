@@ -55,3 +55,8 @@ def test_lane_marts_are_shuffled_once(spark, sf0001, tmp_path):
         stored[name] = spark.read.parquet(f"{tmp_path}/{name}")
     for mart in (M.district_orders(stored["b2c"]), M.category_orders(stored["b2c"]), M.logistics_district_orders(stored["logistics"])):
         assert _plan(mart).count("Exchange hashpartitioning") == 1
+
+
+def test_retail_lines_are_reduced_without_sets(spark, sf0001):
+    plan = _plan(jobs.b2c_order_facts(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning") == 1 and "ObjectHashAggregate" not in plan
